@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
-from torquelens.operators import hotspots, marts, reliability, staging, summary, trends
-from torquelens.plans import jobs
+from torquelens.operators import hotspots, marts, quality, reliability, staging, summary, trends
+from torquelens.plans import jobs, loading
 
 CASES = [
     ("silver_repairs", jobs.silver_repairs, staging.SILVER_REPAIRS_SQL, False),
@@ -45,6 +45,11 @@ CASES = [
     ("top_hotspot_pairs", jobs.top_hotspot_pairs, hotspots.TOP_HOTSPOT_PAIRS_SQL, False),
     ("ranked_hotspots", jobs.ranked_hotspots, hotspots.RANKED_HOTSPOTS_SQL, True),
     ("fleet_summary", jobs.fleet_summary, summary.FLEET_SUMMARY_SQL, False),
+    ("bronze_quality_tests", jobs.bronze_quality_tests, quality.BRONZE_QUALITY_TESTS_SQL, False),
+    ("record_hash", jobs.record_hash, quality.RECORD_HASH_SQL, False),
+    ("failure_mode_extract", jobs.failure_mode_extract, quality.FAILURE_MODE_EXTRACT_SQL, False),
+    ("last_successful_run", jobs.last_successful_run, quality.LAST_SUCCESSFUL_RUN_SQL, False),
+    ("new_records", loading.landing_new_records, quality.NEW_RECORDS_SQL, False),
 ]
 
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from torquelens.operators import hotspots, marts, reliability, summary, trends
+from torquelens.operators import hotspots, marts, quality, reliability, summary, trends
 from torquelens.operators.staging import silver_repairs as _silver
-from torquelens.sources.tables import read_bronze
+from torquelens.sources.tables import read_bronze, read_run_log
 
 
 def silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,3 +152,21 @@ def ranked_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 def fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary.fleet_summary(silver(spark, base_dir), fleet_mttf(spark, base_dir),
                                  active_hotspots(spark, base_dir), period_over_period(spark, base_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+def bronze_quality_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.bronze_quality_tests(read_bronze(spark, base_dir))
+
+
+def record_hash(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.record_hash_check(read_bronze(spark, base_dir))
+
+
+def failure_mode_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.failure_mode_extract(read_bronze(spark, base_dir))
+
+
+def last_successful_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.last_successful_run(read_run_log(spark, base_dir))
