@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from torquelens.operators import hotspots, marts, quality, reliability, summary, trends
+from torquelens.operators import hotspots, marts, quality, reliability, summary, text, trends
 from torquelens.operators.staging import silver_repairs as _silver
-from torquelens.sources.tables import read_bronze, read_run_log
+from torquelens.sources.tables import read_bronze, read_run_log, read_taxonomy
 
 
 def silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,3 +170,37 @@ def failure_mode_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def last_successful_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.last_successful_run(read_run_log(spark, base_dir))
+
+
+# --- text labels ------------------------------------------------------------
+
+def classify_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.classify_text(read_bronze(spark, base_dir), read_taxonomy(spark, base_dir))
+
+
+def nlp_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.nlp_enrich(silver(spark, base_dir), read_taxonomy(spark, base_dir))
+
+
+def severity_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.severity_tiers(nlp_enrich(spark, base_dir))
+
+
+def severity_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.severity_distribution(nlp_enrich(spark, base_dir))
+
+
+def category_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.category_distribution(nlp_enrich(spark, base_dir))
+
+
+def critical_by_component(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.critical_by_component(nlp_enrich(spark, base_dir))
+
+
+def critical_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.critical_rate(nlp_enrich(spark, base_dir))
+
+
+def top_failure_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.top_failure_modes(nlp_enrich(spark, base_dir))
