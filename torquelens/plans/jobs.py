@@ -9,8 +9,9 @@ live in ``torquelens.plans.refresh`` and ``torquelens.plans.loading``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from torquelens.operators import hotspots, marts, quality, reliability, summary, text, trends
+from torquelens.operators import forecast, hotspots, marts, quality, reliability, summary, text, trends
 from torquelens.operators.staging import silver_repairs as _silver
 from torquelens.sources.tables import read_bronze, read_run_log, read_taxonomy
 
@@ -204,3 +205,36 @@ def critical_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_failure_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.top_failure_modes(nlp_enrich(spark, base_dir))
+
+
+# --- forecasts --------------------------------------------------------------
+
+def component_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.component_forecast(daily_failures(spark, base_dir))
+
+
+def forecast_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    daily = daily_failures(spark, base_dir)
+    return forecast.forecast_summary(forecast.component_forecast(daily), daily)
+
+
+def forecast_with_history(spark: SparkSession, base_dir: str, component: str | None = None) -> DataFrame:
+    """History and forecast of one component; by default the first in code-point order."""
+    daily = daily_failures(spark, base_dir)
+    if component is None:
+        chosen = silver(spark, base_dir).agg(F.min("component").alias("component"))
+    else:
+        chosen = spark.createDataFrame([(component,)], "component string")
+    return forecast.forecast_with_history(daily, forecast.component_forecast(daily), chosen)
+
+
+def forecast_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_deltas(forecast_summary(spark, base_dir))
+
+
+def forecast_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_kpis(forecast_summary(spark, base_dir))
+
+
+def forecast_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_ranking(forecast_summary(spark, base_dir))
