@@ -27,10 +27,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None) -> DataFrame:
+def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None,
+                 recursive: bool = False) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if isinstance(paths, str):
         return reader.parquet(paths)
     return reader.parquet(*paths)
