@@ -10,9 +10,9 @@ all gets no label.  This is a transparent keyword scorer, not a language
 model, so its labels will differ from a pretrained entailment model's.
 
 Scoring is a pure projection of the text, compiled to JVM expressions.  Each
-distinct text is scored once and the scores are joined back to the repairs
-(broadcast when the distinct-text table is small enough, otherwise a shuffled
-join whose skewed keys adaptive execution splits).
+distinct text is scored once and the scores are joined back to the repairs;
+adaptive execution broadcasts the score table when its measured size allows
+and otherwise splits skewed text keys of the shuffled join.
 
 A caller with a real model can pass ``scorer=`` any function that maps a
 DataFrame of distinct texts to the wide score table, for example one built on
@@ -121,11 +121,11 @@ def load_taxonomy(taxonomy: DataFrame) -> dict[str, list[str]]:
     The taxonomy is a fixed vocabulary (tens of rows); its size is checked
     before it is brought to the driver to build the scoring expressions.
     """
-    n = taxonomy.count()
-    if n > MAX_TAXONOMY_ROWS:
-        raise ValueError(f"taxonomy has {n} rows; expected a small fixed label list")
+    rows = taxonomy.select("dimension", "position", "label").limit(MAX_TAXONOMY_ROWS + 1).collect()
+    if len(rows) > MAX_TAXONOMY_ROWS:
+        raise ValueError(f"taxonomy has more than {MAX_TAXONOMY_ROWS} rows; expected a small fixed label list")
     out: dict[str, list[tuple[int, str]]] = {}
-    for row in taxonomy.select("dimension", "position", "label").collect():
+    for row in rows:
         out.setdefault(row.dimension, []).append((row.position, row.label))
     return {d: [label for _, label in sorted(items)] for d, items in out.items()}
 
@@ -192,7 +192,7 @@ def classify_text(bronze: DataFrame, taxonomy_df: DataFrame, scorer=None) -> Dat
 
 
 def nlp_enrich(silver: DataFrame, taxonomy_df: DataFrame, sample_size: int | None = None,
-               scorer=None, broadcast_limit: int = 200_000) -> DataFrame:
+               scorer=None) -> DataFrame:
     """Repairs with category, severity and root-cause labels and confidences.
 
     ``sample_size`` of None or 0 enriches every silver row; n > 0 the n rows
@@ -206,9 +206,10 @@ def nlp_enrich(silver: DataFrame, taxonomy_df: DataFrame, sample_size: int | Non
                          "repair_cost_usd", "region")
     if sample_size:
         rows = rows.orderBy("record_id").limit(sample_size)
+    # The distinct-text aggregate is already hash-partitioned on the text, so
+    # the join reuses that shuffle; adaptive execution turns it into a
+    # broadcast join when the measured score table is small.
     wide = score_distinct_texts(rows, taxonomy, scorer)
-    if wide.count() <= broadcast_limit:
-        wide = F.broadcast(wide)
     out = rows.join(wide, "repair_description", "left")
     cols = []
     for dim, name in DIMENSION_COLUMNS.items():
