@@ -1,9 +1,10 @@
 """Mean mileage to failure (MTTF) per component and vehicle model, and its roll-ups.
 
 MTTF here is the mean odometer reading at repair, with no censoring.  The
-per-pair mart is one aggregation with a mergeable median sketch
-(``percentile_approx``, rank error at most n/10000), so partial aggregation
-works for any group size.  Everything after it runs on the small pair table.
+per-pair statistics use a mergeable median sketch (``percentile_approx``,
+rank error at most n/10000), so partial aggregation works for any group
+size; the exact vehicle count is a second aggregation joined on the pair.
+Everything after that runs on the small pair table.
 """
 
 from __future__ import annotations
@@ -20,15 +21,27 @@ MEDIAN_ACCURACY = 10000
 
 
 def component_mttf(silver: DataFrame) -> DataFrame:
-    """MTTF, median, spread, counts and reliability rank per (component, vehicle_model)."""
-    pairs = silver.groupBy("component", "vehicle_model").agg(
+    """MTTF, median, spread, counts and reliability rank per (component, vehicle_model).
+
+    The exact vehicle count is a separate aggregation joined on the pair:
+    combined with it, Spark would build a median sketch for every
+    (pair, vehicle) group instead of one per pair.
+    """
+    keys = ["component", "vehicle_model"]
+    stats = silver.groupBy(*keys).agg(
         div_half_up(F.sum("mileage"), F.count("mileage"), 0).alias("mttf_miles"),
         F.percentile_approx("mileage", 0.5, MEDIAN_ACCURACY).cast("int").alias("median_failure_mileage"),
         F.round(F.stddev_samp("mileage"), 0).alias("stddev_failure_mileage"),
         F.count(F.lit(1)).alias("failure_count"),
-        F.countDistinct("vin").alias("unique_vehicles_affected"),
         F.round(exact_mean("repair_cost_usd"), 2).cast("double").alias("avg_repair_cost_usd"),
     )
+    vehicles = silver.groupBy(*keys).agg(F.countDistinct("vin").alias("unique_vehicles_affected"))
+    s, v = stats.alias("s"), vehicles.alias("v")
+    same_pair = (F.col("s.component") == F.col("v.component")) & F.col("s.vehicle_model").eqNullSafe(
+        F.col("v.vehicle_model"))
+    pairs = s.join(v, same_pair).select(
+        "s.component", "s.vehicle_model", "mttf_miles", "median_failure_mileage", "stddev_failure_mileage",
+        "failure_count", "unique_vehicles_affected", "avg_repair_cost_usd")
     by_model = Window.partitionBy("vehicle_model").orderBy(F.asc_nulls_first("mttf_miles"))
     return pairs.withColumn("reliability_rank_within_model", F.rank().over(by_model).cast("int"))
 

@@ -10,9 +10,10 @@ all gets no label.  This is a transparent keyword scorer, not a language
 model, so its labels will differ from a pretrained entailment model's.
 
 Scoring is a pure projection of the text, compiled to JVM expressions.  Each
-distinct text is scored once and the scores are joined back to the repairs;
-adaptive execution broadcasts the score table when its measured size allows
-and otherwise splits skewed text keys of the shuffled join.
+distinct text is scored once, the score table is saved with ``checkpoint()``
+and joined back to the repairs; adaptive execution broadcasts the score table
+when its measured size allows and otherwise splits skewed text keys of the
+shuffled join.
 
 A caller with a real model can pass ``scorer=`` any function that maps a
 DataFrame of distinct texts to the wide score table, for example one built on
@@ -145,10 +146,13 @@ def tokens(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != ""))
 
 
-def _dimension_scores(toks: Column, labels: list[str]) -> tuple[Column, Column]:
-    """(best label, rounded softmax score) for one dimension."""
-    evidence = [F.size(F.array_intersect(toks, F.array(*[F.lit(w) for w in keywords_for(lab)])))
-                for lab in labels]
+def _evidence_column(dim: str, position: int) -> str:
+    return f"_ev_{dim}_{position}"
+
+
+def _dimension_scores(dim: str, labels: list[str]) -> tuple[Column, Column]:
+    """(best label, rounded softmax score) for one dimension from its evidence columns."""
+    evidence = [F.col(_evidence_column(dim, i)) for i in range(len(labels))]
     top = F.greatest(*evidence) if len(evidence) > 1 else evidence[0]
     best = F.lit(None).cast("string")
     for lab, ev in reversed(list(zip(labels, evidence))):
@@ -163,14 +167,25 @@ def _dimension_scores(toks: Column, labels: list[str]) -> tuple[Column, Column]:
 
 
 def keyword_scorer(taxonomy: dict[str, list[str]]) -> Callable[[DataFrame], DataFrame]:
-    """The default scorer: distinct texts -> one wide row of labels and scores per text."""
+    """The default scorer: distinct texts -> one wide row of labels and scores per text.
+
+    Tokens, then the evidence count of every label, are separate projections
+    so each is computed once per text (the optimizer keeps a projection whose
+    expensive outputs are used more than once).
+    """
     def score(texts: DataFrame) -> DataFrame:
-        toks = tokens(F.col("repair_description"))
+        with_tokens = texts.select("repair_description", tokens(F.col("repair_description")).alias("_tokens"))
+        evidence = []
+        for dim, labels in taxonomy.items():
+            for i, lab in enumerate(labels):
+                terms = F.array(*[F.lit(w) for w in keywords_for(lab)])
+                evidence.append(F.size(F.array_intersect("_tokens", terms)).alias(_evidence_column(dim, i)))
+        counted = with_tokens.select("repair_description", *evidence)
         cols = []
         for dim, labels in taxonomy.items():
-            label, conf = _dimension_scores(toks, labels)
+            label, conf = _dimension_scores(dim, labels)
             cols += [label.alias(f"{dim}__label"), conf.alias(f"{dim}__score")]
-        return texts.select("repair_description", *cols)
+        return counted.select("repair_description", *cols)
     return score
 
 
@@ -206,10 +221,11 @@ def nlp_enrich(silver: DataFrame, taxonomy_df: DataFrame, sample_size: int | Non
                          "repair_cost_usd", "region")
     if sample_size:
         rows = rows.orderBy("record_id").limit(sample_size)
-    # The distinct-text aggregate is already hash-partitioned on the text, so
-    # the join reuses that shuffle; adaptive execution turns it into a
-    # broadcast join when the measured score table is small.
-    wide = score_distinct_texts(rows, taxonomy, scorer)
+    # Score each distinct text once and save the scores (reliable checkpoint):
+    # otherwise a later filter on a label is pushed through the join and
+    # re-derived on the repair side, which would score every repair row.
+    # Adaptive execution broadcasts the saved table when its size allows.
+    wide = score_distinct_texts(rows, taxonomy, scorer).checkpoint()
     out = rows.join(wide, "repair_description", "left")
     cols = []
     for dim, name in DIMENSION_COLUMNS.items():
