@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 def with_sequence_ids(df: DataFrame, first_id, order_cols: list, name: str) -> DataFrame:
     """Add column ``name`` = first_id, first_id + 1, ... in ``order_cols`` order.
 
-    ``order_cols`` must order the rows totally for the ids to be reproducible.
+    ``order_cols`` must be unique per row: then range partitioning splits any
+    hot key evenly and the ids are reproducible.
     ``first_id`` is a Python int or a one-value Column expression.
     """
     ordered = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
