@@ -95,3 +95,24 @@ def test_history_then_forecast_for_one_component(spark):
     unknown = spark.createDataFrame([("nope",)], "component string")
     assert forecast.forecast_with_history(daily, fc, unknown).count() == 0
     assert fc.where(F.col("yhat") < 0).count() == 0
+
+
+def test_linear_model_matches_numpy_fit(spark):
+    start = dt.date(2024, 1, 1)
+    pts = [(start + dt.timedelta(days=i), 3 + (i % 7 == 5) * 4 + i // 20) for i in range(70)]
+    daily = _daily(spark, {"A": pts})
+    out = forecast.component_forecast(daily, model="linear").orderBy("horizon_days").collect()
+    assert len(out) == 90
+    x = np.array([(d - dt.date(1970, 1, 1)).days for d, _ in pts], dtype=float)
+    y = np.array([v for _, v in pts], dtype=float)
+    slope, intercept = np.polyfit(x, y, 1)
+    resid = y - (intercept + slope * x)
+    dows = np.array([(d.isoweekday() % 7) + 1 for d, _ in pts])
+    offsets = {k: resid[dows == k].mean() for k in set(dows)}
+    for r in out[:10]:
+        fx = (r.ds - dt.date(1970, 1, 1)).days
+        dow = (r.ds.isoweekday() % 7) + 1
+        want = max(intercept + slope * fx + offsets[dow], 0.0)
+        assert abs(r.yhat - want) <= 0.006
+        assert abs(r.trend - (intercept + slope * fx)) <= 0.006
+        assert 0 <= r.yhat_lower <= r.yhat <= r.yhat_upper

@@ -121,12 +121,61 @@ def _forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def component_forecast(daily: DataFrame) -> DataFrame:
-    """90 daily forecasts per component with at least 30 observed days."""
+def component_forecast(daily: DataFrame, model: str = "additive") -> DataFrame:
+    """90 daily forecasts per component with at least 30 observed days.
+
+    ``model="additive"`` fits the trend-plus-seasonality model per component
+    in parallel; ``model="linear"`` is a pure Spark SQL alternative (a line
+    per component plus weekday offsets) with the same output.
+    """
+    if model == "linear":
+        return linear_forecast(daily)
+    if model != "additive":
+        raise ValueError(f"model must be 'additive' or 'linear', not {model!r}")
     series = daily.select("component", F.col("repair_date").alias("ds"), F.col("daily_failures").alias("y"))
     return series.groupBy("component").applyInPandas(_forecast_group, FORECAST_SCHEMA)
 
 
+def linear_forecast(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Least-squares line on the day number per component, plus the mean residual per weekday.
+
+    The 80% band is +-1.2816 standard deviations of what the line and the
+    weekday offsets leave unexplained.  Everything is built-in aggregation,
+    so it runs without Python on the executors.
+    """
+    x = F.unix_date("repair_date").cast("double")
+    y = F.col("daily_failures").cast("double")
+    series = daily.select("component", "repair_date", x.alias("x"), y.alias("y"),
+                          F.dayofweek("repair_date").alias("dow"))
+    lines = (series.groupBy("component")
+             .agg(F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("slope"),
+                  F.regr_intercept("y", "x").alias("intercept"), F.max("repair_date").alias("last_day"))
+             .where(F.col("n") >= MIN_OBSERVED_DAYS))
+    resid = (series.join(lines, "component")
+             .withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))))
+    weekday = resid.groupBy("component", "dow").agg(F.avg("r").alias("offset"))
+    spread = (resid.join(weekday, ["component", "dow"])
+              .groupBy("component")
+              .agg(F.sqrt(F.avg((F.col("r") - F.col("offset")) ** 2)).alias("sd")))
+    future = (lines.join(spread, "component")
+              .select("component", "slope", "intercept", "sd",
+                      F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "last_day")
+              .withColumn("ds", F.date_add("last_day", F.col("h")))
+              .withColumn("dow", F.dayofweek("ds")))
+    trend = F.col("intercept") + F.col("slope") * F.unix_date("ds").cast("double")
+    raw = trend + F.coalesce(F.col("offset"), F.lit(0.0))
+    out = future.join(weekday, ["component", "dow"], "left")
+    h = F.col("h")
+    return out.select(
+        "component", "ds", h.cast("int").alias("horizon_days"),
+        F.when(h <= 30, "30d").when(h <= 60, "60d").otherwise("90d").alias("horizon_bucket"),
+        F.round(F.greatest(raw, F.lit(0.0)), 2).alias("yhat"),
+        F.round(F.greatest(raw - Z80 * F.col("sd"), F.lit(0.0)), 2).alias("yhat_lower"),
+        F.round(F.greatest(raw + Z80 * F.col("sd"), F.lit(0.0)), 2).alias("yhat_upper"),
+        F.round(trend, 2).alias("trend"),
+    )
+
+
 def forecast_summary(forecast: DataFrame, daily: DataFrame) -> DataFrame:
     """Historical mean, bucket means and totals, trend direction and risk per component."""
     history = (daily.groupBy("component")

@@ -179,3 +179,19 @@ SELECT CAST(row_number() OVER (ORDER BY regional_vs_baseline_ratio DESC NULLS FI
 FROM ({REGIONAL_HOTSPOTS_SQL}) WHERE is_hotspot
 ORDER BY rank LIMIT 15
 """
+
+
+NO_REGION = "(no region)"
+
+
+def hotspot_matrix(hotspots: DataFrame, k: int = 20) -> DataFrame:
+    """Component x region matrix of the highest ratio among the top-k flagged rows, 0 for gaps.
+
+    Only the k top rows are pivoted, so the matrix has at most k regions.
+    A NULL region gets its own column, named ``(no region)``.
+    """
+    top = ranked_hotspots(hotspots, flagged_only=True, k=k)
+    cells = top.select("component", F.coalesce("region", F.lit(NO_REGION)).alias("region"),
+                       "regional_vs_baseline_ratio")
+    return (cells.groupBy("component").pivot("region").agg(F.max("regional_vs_baseline_ratio"))
+            .fillna(0.0).orderBy("component"))

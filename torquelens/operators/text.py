@@ -284,3 +284,14 @@ def top_failure_modes(enriched: DataFrame, k: int = 10) -> DataFrame:
     share = F.col("count") * 100.0 / F.max("count").over(Window.partitionBy())
     return top.select("mode", "severity", severity_tier("severity").alias("tier"), "count",
                       share.cast("double").alias("share_of_max"))
+
+
+def severity_component_matrix(enriched: DataFrame, taxonomy_df: DataFrame) -> DataFrame:
+    """Enriched repairs counted by component and predicted severity, 0 for gaps.
+
+    The severity columns are the taxonomy's labels in position order, so the
+    schema does not depend on which labels were predicted.
+    """
+    labels = load_taxonomy(taxonomy_df).get("severity", [])
+    return (enriched.groupBy("component").pivot("nlp_severity", labels).count()
+            .fillna(0, subset=labels).orderBy("component"))

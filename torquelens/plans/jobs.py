@@ -238,3 +238,11 @@ def forecast_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_ranking(forecast_summary(spark, base_dir))
+
+
+def hotspot_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hotspots.hotspot_matrix(regional_hotspots(spark, base_dir))
+
+
+def severity_component_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text.severity_component_matrix(nlp_enrich(spark, base_dir), read_taxonomy(spark, base_dir))
