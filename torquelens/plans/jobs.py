@@ -24,7 +24,9 @@ def silver(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- failure and cost marts -------------------------------------------------
 
 def silver_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver(spark, base_dir)
+    """Silver rows, published to SQL users as the view ``stg_repair_records``."""
+    silver(spark, base_dir).createOrReplaceTempView("stg_repair_records")
+    return spark.table("stg_repair_records")
 
 
 def component_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
