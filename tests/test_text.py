@@ -116,3 +116,29 @@ def test_severity_tier_first_word():
                                 (3, None), (4, "urgent"), (5, "low")], "record_id long, nlp_severity string")
     got = {r.record_id: r.tier for r in text.severity_tiers(df).collect()}
     assert got == {1: "critical", 2: "high", 3: "medium", 4: "medium", 5: "low"}
+
+
+def test_model_scorer_runs_through_map_in_pandas(spark, odd_tables):
+    def load_stub_model():
+        """A made-up stand-in for a real model: picks the label sharing the most letters."""
+        def predict(texts, labels):
+            out = []
+            for t in texts:
+                shares = [len(set(t.lower()) & set(lab)) for lab in labels]
+                total = sum(shares)
+                best = max(range(len(labels)), key=lambda i: (shares[i], -i))
+                out.append((labels[best], shares[best] / total) if total else (None, None))
+            return out
+        return predict
+
+    bronze, taxonomy_df = odd_tables
+    taxonomy = text.load_taxonomy(taxonomy_df)
+    scorer = text.model_scorer(taxonomy, load_stub_model)
+    enriched = text.nlp_enrich(silver_repairs(bronze), taxonomy_df, sample_size=200, scorer=scorer)
+    rows = enriched.collect()
+    assert len(rows) == 200
+    labelled = [r for r in rows if r.repair_description is not None]
+    assert labelled and all(r.nlp_severity in taxonomy["severity"] for r in labelled)
+    assert all(0 < r.nlp_severity_confidence <= 1 for r in labelled)
+    smallest = {r.record_id for r in silver_repairs(bronze).orderBy("record_id").limit(200).collect()}
+    assert {r.record_id for r in rows} == smallest

@@ -295,3 +295,37 @@ def severity_component_matrix(enriched: DataFrame, taxonomy_df: DataFrame) -> Da
     labels = load_taxonomy(taxonomy_df).get("severity", [])
     return (enriched.groupBy("component").pivot("nlp_severity", labels).count()
             .fillna(0, subset=labels).orderBy("component"))
+
+
+def model_scorer(taxonomy: dict[str, list[str]],
+                 load_predict: Callable[[], Callable[[list[str], list[str]], list[tuple[str | None, float | None]]]],
+                 ) -> Callable[[DataFrame], DataFrame]:
+    """A scorer that runs a model over distinct texts with ``mapInPandas``.
+
+    ``load_predict()`` is called once per Python worker and returns
+    ``predict(texts, labels) -> [(label, score), ...]`` for one batch of
+    texts and one dimension's candidate labels.  Scores are rounded to four
+    places; ``(None, None)`` means no label.  Use it as ``nlp_enrich(...,
+    scorer=model_scorer(load_taxonomy(tax), load_my_model))``.
+    """
+    import pandas as pd
+
+    fields = ["repair_description string"]
+    for dim in taxonomy:
+        fields += [f"{dim}__label string", f"{dim}__score double"]
+    schema = ", ".join(fields)
+
+    def score_batches(batches):
+        predict = load_predict()
+        for pdf in batches:
+            texts = pdf["repair_description"].tolist()
+            out = {"repair_description": texts}
+            for dim, labels in taxonomy.items():
+                pairs = predict(texts, labels) if texts else []
+                out[f"{dim}__label"] = [p[0] for p in pairs]
+                out[f"{dim}__score"] = [None if p[1] is None else round(float(p[1]), SCORE_PLACES) for p in pairs]
+            yield pd.DataFrame(out)
+
+    def score(texts: DataFrame) -> DataFrame:
+        return texts.mapInPandas(score_batches, schema)
+    return score
