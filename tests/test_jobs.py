@@ -80,3 +80,15 @@ def test_ingest_jobs_return_one_row_per_file(spark, sf_small):
         for r in rows:
             assert r.records_read >= r.records_skipped + r.records_failed
             assert r.records_processed == (r.records_read - r.records_skipped if r.status == "SUCCESS" else 0)
+
+
+def test_second_refresh_adds_only_rows_without_hash(spark, scratch_dir):
+    base = f"{data_root()}/sf0.001"
+    store = RepairStore.open(spark, f"{scratch_dir}/store", [table_path(base, "repair_bronze")],
+                             [table_path(base, "pipeline_runs")])
+    landing = read_landing(spark, base)
+    refresh.run_daily_refresh(spark, landing, store)
+    top = store.bronze(spark).agg(F.max("record_id")).first()[0]
+    refresh.run_daily_refresh(spark, landing, store)
+    added = store.bronze(spark).where(F.col("record_id") > top)
+    assert added.where(F.col("record_hash").isNotNull()).count() == 0
