@@ -31,14 +31,18 @@ def write_gold(df: DataFrame, gold_root: str, table: str, dry_run: bool = False)
         return df
     path = f"{gold_root.rstrip('/')}/{table}"
     df.write.mode("overwrite").parquet(path)
-    # Tables or cached plans over this path must see the new files.
+    # Cached plans, and a published table over this very path, must see the new files.
     spark = df.sparkSession
     spark.catalog.refreshByPath(path)
-    if spark.catalog.databaseExists("gold") and spark.catalog.tableExists(table, "gold"):
+    if spark.conf.get(_published_key(table), None) == path:
         spark.sql(f"REFRESH TABLE gold.{table}")
     return spark.read.parquet(path)
 
 
+def _published_key(table: str) -> str:
+    return f"torquelens.published.gold.{table}"
+
+
 # Builders of the eight gold marts from silver (and the taxonomy for labels).
 def _rates(silver, taxonomy):
     return marts.component_failure_rates(silver)
@@ -157,6 +161,7 @@ def publish_layers(spark: SparkSession, base_dir: str, warehouse: str | None = N
         spark.catalog.refreshByPath(path)
         spark.sql(f"DROP TABLE IF EXISTS gold.{table}")
         spark.sql(f"CREATE TABLE gold.{table} USING parquet LOCATION '{path}'")
+        spark.conf.set(_published_key(table), path)
         counts.append(spark.table(f"gold.{table}").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit("gold").alias("layer"), F.lit(table).alias("name"),
                               F.lit("table").alias("kind"), "row_count"))
