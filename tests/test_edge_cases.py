@@ -174,3 +174,13 @@ def test_share_of_component_in_region(spark):
     got = {(r.component, r.region): r.share
            for r in marts.component_region_share(bronze_rows(spark, rows)).collect()}
     assert got == {("Battery Pack", "NA-West"): 0.75}
+
+
+def test_filled_rolling_equals_calendar_rolling_on_repair_days(spark, odd_dir):
+    from torquelens.plans import jobs
+    filled = jobs.rolling_failure_rates_filled(spark, odd_dir)
+    by_days = jobs.rolling_failure_rates_by_days(spark, odd_dir)
+    cols = ["component", "repair_date", "rolling_30d_failures", "rolling_60d_failures", "rolling_90d_failures"]
+    on_repair_days = filled.where("daily_failures > 0").select(*cols)
+    assert on_repair_days.exceptAll(by_days.select(*cols)).count() == 0
+    assert by_days.select(*cols).exceptAll(on_repair_days).count() == 0

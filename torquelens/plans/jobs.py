@@ -248,3 +248,8 @@ def hotspot_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def severity_component_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.severity_component_matrix(nlp_enrich(spark, base_dir), read_taxonomy(spark, base_dir))
+
+
+def rolling_failure_rates_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling 30/60/90 sums over the zero-filled daily series: every calendar day is a row."""
+    return trends.rolling_failure_rates(daily_failures_filled(spark, base_dir))
