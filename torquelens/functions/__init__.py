@@ -2,19 +2,11 @@
 
 from torquelens.functions.expressions import (
     content_hash,
-    continent,
-    cost_severity,
-    decimal_round_double,
     div_half_even,
     div_half_up,
     exact_mean,
     failure_mode_of,
-    mileage_band,
     severity_tier,
 )
 
-__all__ = [
-    "content_hash", "continent", "cost_severity", "decimal_round_double",
-    "div_half_even", "div_half_up", "exact_mean", "failure_mode_of",
-    "mileage_band", "severity_tier",
-]
+__all__ = ["content_hash", "div_half_even", "div_half_up", "exact_mean", "failure_mode_of", "severity_tier"]

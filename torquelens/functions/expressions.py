@@ -15,27 +15,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def mileage_band(mileage) -> Column:
-    """Odometer band; a missing reading falls in the top band."""
-    m = _col(mileage)
-    return (F.when(m < 20000, F.lit("Low (<20k)"))
-            .when(m < 50000, F.lit("Mid (20-50k)"))
-            .when(m < 100000, F.lit("High (50-100k)"))
-            .otherwise(F.lit("Very High (100k+)")))
 
 
-def cost_severity(cost) -> Column:
-    """Cost tier; a missing cost counts as Critical."""
-    c = _col(cost)
-    return (F.when(c < 500, F.lit("Low"))
-            .when(c < 2000, F.lit("Medium"))
-            .when(c < 5000, F.lit("High"))
-            .otherwise(F.lit("Critical")))
 
 
-def continent(region) -> Column:
-    """Region text before its first '-', the whole text when it has none."""
-    return F.substring_index(_col(region), "-", 1)
 
 
 def failure_mode_of(description) -> Column:
@@ -101,9 +84,6 @@ def div_half_even(num, den) -> Column:
     return F.when(d > 0, rounded)
 
 
-def decimal_round_double(value, places: int) -> Column:
-    """Round a decimal value half away from zero and return it as double."""
-    return F.round(_col(value), places).cast("double")
 
 
 def exact_mean(column) -> Column:

@@ -21,7 +21,6 @@ from torquelens.operators.staging import with_silver
 from torquelens.schemas import DEFAULT_HOTSPOT_PAIRS
 
 
-
 def _rows():
     return F.count(F.lit(1))
 
