@@ -184,3 +184,4 @@ def test_filled_rolling_equals_calendar_rolling_on_repair_days(spark, odd_dir):
     on_repair_days = filled.where("daily_failures > 0").select(*cols)
     assert on_repair_days.exceptAll(by_days.select(*cols)).count() == 0
     assert by_days.select(*cols).exceptAll(on_repair_days).count() == 0
+    assert filled.where("rolling_90d_failures = 0 AND trend_30d_vs_90d_ratio IS NOT NULL").count() == 0

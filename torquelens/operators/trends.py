@@ -72,8 +72,9 @@ def _rolling(daily: DataFrame, frame: str) -> DataFrame:
     costs = [F.round(F.sum("daily_cost_usd").over(windows[n]), 2).cast("double")
              .alias(f"rolling_{n}d_cost_usd") for n in WINDOWS]
     rolled = daily.select("component", "repair_date", "daily_failures", "daily_cost_usd", *counts, *costs)
-    # Same double arithmetic and half-up rounding as the published mart.
-    ratio = F.round(F.col("rolling_30d_failures") / (F.col("rolling_90d_failures") / F.lit(3.0)), 3)
+    # Same double arithmetic and half-up rounding as the published mart; a
+    # window without failures (possible on a zero-filled series) has no ratio.
+    ratio = F.round(F.try_divide(F.col("rolling_30d_failures"), F.col("rolling_90d_failures") / F.lit(3.0)), 3)
     return rolled.withColumn("trend_30d_vs_90d_ratio", ratio)
 
 
