@@ -253,3 +253,8 @@ def severity_component_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_failure_rates_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling 30/60/90 sums over the zero-filled daily series: every calendar day is a row."""
     return trends.rolling_failure_rates(daily_failures_filled(spark, base_dir))
+
+
+def component_forecast_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """90-day forecasts from the pure Spark SQL linear model (line plus weekday offsets)."""
+    return forecast.component_forecast(daily_failures(spark, base_dir), model="linear")
