@@ -30,7 +30,7 @@ KNOWN = (
     ("CC0-1.0", "Licensed under CC0 1.0."),
 )
 #: Spellings that count as the same, as regular expression and replacement.
-SPELLINGS = ((r"\blicen[cs]e", "license"), (r"\b(?:and/or|&)", "and or"), (r"\bcopyright holders?", "copyright holder"),
+SPELLINGS = ((r"licen[cs]e", "license"), (r"and/or|&", " and "), (r"\bcopyright holders?", "copyright holder"),
              (r"\b(?:version|v\.?) ?(?=[0-9])", "version "))
 
 
@@ -40,7 +40,7 @@ def canonical_lines(text: Column) -> Column:
     for pattern, same in SPELLINGS:
         levelled = F.regexp_replace(levelled, pattern, same)
     plain = F.regexp_replace(F.regexp_replace(levelled, r"\r\n?", "\n"), r"[^\p{L}\p{N}©\n]+", " ")
-    lines = F.transform(F.split(plain, "\n", -1), F.trim)
+    lines = F.transform(F.split(plain, "\n", -1), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(r"^(copyright (c |©|[0-9])|c [0-9]{4}|©|all rights reserved$)"))
 
 
