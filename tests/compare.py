@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
 TABLES = ["repair_bronze", "repair_landing", "pipeline_runs", "label_taxonomy"]
 
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
+from compare import data_root
 from torquelens.session import build_session, ensure_checkpoint_dir
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", "torquelens-tests", shuffle_partitions=8)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from torquelens.operators import reliability
 from torquelens.operators.staging import silver_repairs
 from torquelens.plans import loading, refresh

@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 from torquelens.operators import hotspots, marts, quality, reliability, staging, summary, trends
-from torquelens.plans import jobs, loading
+from torquelens.plans import jobs, loading, refresh
 
 CASES = [
     ("silver_repairs", jobs.silver_repairs, staging.SILVER_REPAIRS_SQL, False),
@@ -49,6 +49,8 @@ CASES = [
     ("record_hash", jobs.record_hash, quality.RECORD_HASH_SQL, False),
     ("failure_mode_extract", jobs.failure_mode_extract, quality.FAILURE_MODE_EXTRACT_SQL, False),
     ("last_successful_run", jobs.last_successful_run, quality.LAST_SUCCESSFUL_RUN_SQL, False),
+    ("pipeline_health", jobs.pipeline_health, quality.PIPELINE_HEALTH_SQL, False),
+    ("deduplicate_repairs", refresh.deduplicate_repairs, staging.REPAIR_COPIES_SQL, False),
     ("new_records", loading.landing_new_records, quality.NEW_RECORDS_SQL, False),
 ]
 
@@ -56,7 +58,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, folder, name, job, sql, ordered):
-    from conftest import data_root
+    from compare import data_root
     base = f"{data_root()}/{folder}"
     got = spark_rows(job(spark, base))
     want = duck_rows(duck(base), sql)
@@ -64,7 +66,7 @@ def test_matches_reference_sql(spark, folder, name, job, sql, ordered):
 
 
 def test_overview_filters_match_reference_sql(spark):
-    from conftest import data_root
+    from compare import data_root
     from torquelens.functions.reference_sql import half_up
     from torquelens.operators.marts import fleet_overview
     from torquelens.operators.staging import SILVER_REPAIRS_SQL, silver_repairs

@@ -54,7 +54,7 @@ def severity_tier(severity) -> Column:
 
 def _exact_div(num: Column, den: Column) -> Column:
     """Floor of num / den for long num >= 0 and den > 0, exactly."""
-    return ((num - num % den) / den).cast("long")
+    return F.call_function("div", num, den)
 
 
 def div_half_up(num, den, places: int = 0) -> Column:

@@ -69,6 +69,10 @@ def fit_predict(days: np.ndarray, y: np.ndarray, horizon: int = HORIZON_DAYS):
     X, n_cp = _design(t, days, cps)
     p = X.shape[1]
     season_slice = slice(2 + n_cp, p)
+    # The yearly cycle can't be told from the trend in a single year: its terms
+    # come in between one and two years of history.
+    season_prior = np.full(p - 2 - n_cp, SEASONALITY_PRIOR)
+    season_prior[:2 * YEARLY_ORDER] *= np.clip((days[-1] - days[0]) / 365.25 - 1.0, 1e-6, 1.0)
     cp_slice = slice(2, 2 + n_cp)
 
     sigma2 = max(float(np.var(ys)), 1e-6)
@@ -76,7 +80,7 @@ def fit_predict(days: np.ndarray, y: np.ndarray, horizon: int = HORIZON_DAYS):
     for _ in range(25):
         penalty = np.zeros(p)
         penalty[:2] = sigma2 / 25.0
-        penalty[season_slice] = sigma2 / SEASONALITY_PRIOR ** 2
+        penalty[season_slice] = sigma2 / season_prior ** 2
         penalty[cp_slice] = sigma2 / (CHANGEPOINT_PRIOR * np.maximum(np.abs(beta[cp_slice]), 1e-4))
         new = np.linalg.solve(X.T @ X + np.diag(penalty), X.T @ ys)
         resid = ys - X @ new

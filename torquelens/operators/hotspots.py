@@ -193,5 +193,7 @@ def hotspot_matrix(hotspots: DataFrame, k: int = 20) -> DataFrame:
     top = ranked_hotspots(hotspots, flagged_only=True, k=k)
     cells = top.select("component", F.coalesce("region", F.lit(NO_REGION)).alias("region"),
                        "regional_vs_baseline_ratio")
+    # At most k rows: fetched once, so that finding the regions doesn't run the mart again.
+    cells = cells.sparkSession.createDataFrame(cells.collect(), cells.schema)
     return (cells.groupBy("component").pivot("region").agg(F.max("regional_vs_baseline_ratio"))
             .fillna(0.0).orderBy("component"))

@@ -13,6 +13,7 @@ back the published ``silver.stg_repair_records`` view.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Silver columns, in order, as Spark SQL expressions over bronze.
 SILVER_SELECT_EXPRS = [
@@ -89,3 +90,23 @@ WHERE vin IS NOT NULL AND repair_date IS NOT NULL AND component IS NOT NULL
 def with_silver(sql_body: str) -> str:
     """Prefix a reference query with the silver rows as CTE ``silver``."""
     return f"WITH silver AS ({SILVER_REPAIRS_SQL})\n{sql_body}"
+
+
+def repair_copies(silver: DataFrame) -> DataFrame:
+    """One row per repair: its first loaded row, how often it was loaded and the cost of the other rows.
+
+    Rows are the same repair when vehicle, day, component, description and mileage are equal.
+    """
+    first = F.min(F.struct("ingested_at", "record_id", "repair_cost_usd"))
+    none = F.lit(0).cast("decimal(20,2)")
+    grouped = (silver.groupBy("vin", "repair_date", "component", "repair_description", "mileage")
+               .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"), F.sum("repair_cost_usd").alias("cost")))
+    surplus = F.coalesce("cost", none) - F.coalesce("first.repair_cost_usd", none)
+    return grouped.select("first.record_id", "copies", surplus.cast("decimal(20,2)").alias("surplus_cost_usd"))
+
+
+REPAIR_COPIES_SQL = """
+SELECT arg_min(record_id, (ingested_at, record_id)) AS record_id, count(*) AS copies,
+       CAST(coalesce(sum(repair_cost_usd), 0) - coalesce(first(repair_cost_usd ORDER BY ingested_at, record_id), 0) AS DECIMAL(20,2)) AS surplus_cost_usd
+FROM repair_bronze GROUP BY vin, repair_date, component, repair_description, mileage
+"""

@@ -21,13 +21,12 @@ def fleet_summary(silver: DataFrame, fleet_mttf: DataFrame, active_hotspots: Dat
     """Vehicles, failures, fleet MTTF, active hotspots and the 30-row trend in one row."""
     totals = silver.agg(F.countDistinct("vin").alias("total_units"),
                         F.count(F.lit(1)).alias("total_failures"))
-    return totals.select(
+    trend = period.select(F.struct("overall_30d_failures", "trend_pct", "as_of").alias("trend")).scalar()
+    return totals.withColumn("trend", trend).select(
         "total_units", "total_failures",
         fleet_mttf.select("fleet_mttf_miles").scalar().alias("fleet_mttf_miles"),
         active_hotspots.select("active_hotspots").scalar().alias("active_hotspots"),
-        period.select("overall_30d_failures").scalar().alias("overall_30d_failures"),
-        period.select("trend_pct").scalar().alias("trend_pct"),
-        period.select("as_of").scalar().alias("as_of"),
+        "trend.overall_30d_failures", "trend.trend_pct", "trend.as_of",
     )
 
 

@@ -49,6 +49,17 @@ def fleet_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.fleet_overview(silver(spark, base_dir))
 
 
+def fleet_overview_filtered(spark: SparkSession, base_dir: str, regions=("NA-West", "EMEA-East"), models=("Aurora", "Boreal"),
+                            dates=("2023-01-01", "2023-12-31")) -> DataFrame:
+    """The overview's KPI row for some regions and models within a range of days."""
+    return marts.fleet_overview(silver(spark, base_dir), regions, models, dates)
+
+
+def pipeline_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs, failures, longest run and loaded records of each load pipeline, for every day from its first run to its last."""
+    return quality.pipeline_health(read_run_log(spark, base_dir))
+
+
 def component_region_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.component_region_share(read_bronze(spark, base_dir))
 
@@ -227,7 +238,8 @@ def forecast_with_history(spark: SparkSession, base_dir: str, component: str | N
         chosen = silver(spark, base_dir).agg(F.min("component").alias("component"))
     else:
         chosen = spark.createDataFrame([(component,)], "component string")
-    return forecast.forecast_with_history(daily, forecast.component_forecast(daily), chosen)
+    shown = daily.join(chosen, "component", "left_semi")  # only this component is fitted
+    return forecast.forecast_with_history(shown, forecast.component_forecast(shown), chosen)
 
 
 def forecast_deltas(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquelens.operators import forecast, hotspots, marts, reliability, text, trends
+from torquelens.operators import forecast, hotspots, marts, reliability, staging, text, trends
 from torquelens.operators.quality import bronze_quality_tests
 from torquelens.operators.staging import silver_repairs, silver_view_sql
 from torquelens.plans.loading import RepairStore, load_landing
@@ -95,7 +95,36 @@ def build_gold(spark: SparkSession, base_dir: str, table: str, dry_run: bool = F
     silver = silver_repairs(read_bronze(spark, base_dir))
     taxonomy = read_taxonomy(spark, base_dir)
     df = GOLD_BUILDERS[table](silver, taxonomy)
-    return write_gold(df, gold_root or f"{warehouse_root(spark)}/gold", table, dry_run)
+    # A new folder for each build, unless one is named: what an earlier build returned stays readable.
+    return write_gold(df, gold_root or new_work_path(spark, "gold"), table, dry_run)
+
+
+def forecast_run(spark: SparkSession, base_dir: str, dry_run: bool = False, gold_root: str | None = None) -> DataFrame:
+    """Fit every component once and write the forecasts and their summary together.
+
+    Returns one row per component with what was observed and forecast; a dry run writes nothing.
+    """
+    root = gold_root or new_work_path(spark, "gold")
+    daily = trends.daily_failures(silver_repairs(read_bronze(spark, base_dir)))
+    fitted = forecast.component_forecast(daily)
+    forecasts = fitted.checkpoint() if dry_run else write_gold(fitted, root, "fct_component_failure_forecast")
+    summary = write_gold(forecast.forecast_summary(forecasts, daily), root, "fct_component_forecast_summary", dry_run)
+    observed = daily.groupBy("component").agg(F.count(F.lit(1)).alias("observed_days"), F.max("repair_date").alias("last_observed"))
+    ahead = forecasts.groupBy("component").agg(F.count(F.lit(1)).alias("forecast_days"), F.sum("yhat").alias("forecast_failures"))
+    return (observed.join(ahead, "component", "left").join(summary.select("component", "trend_direction", "risk_flag"), "component", "left")
+            .select("component", "observed_days", "last_observed", F.coalesce("forecast_days", F.lit(0)).alias("forecast_days"),
+                    "forecast_failures", "trend_direction", "risk_flag"))
+
+
+def deduplicate_repairs(spark: SparkSession, base_dir: str, silver_root: str | None = None) -> DataFrame:
+    """Keep the first load of every repair, put the others into quarantine and report their double-counted cost."""
+    root = silver_root or new_work_path(spark, "silver")
+    silver = silver_repairs(read_bronze(spark, base_dir))
+    repairs = staging.repair_copies(silver).checkpoint()
+    kept = repairs.select("record_id")
+    silver.join(kept, "record_id", "left_semi").write.mode("overwrite").parquet(f"{root}/stg_repair_records_dedup")
+    silver.join(kept, "record_id", "left_anti").write.mode("overwrite").parquet(f"{root}/stg_repair_records_quarantine")
+    return repairs
 
 
 def gold_component_failure_rates(spark: SparkSession, base_dir: str, dry_run: bool = False) -> DataFrame:
@@ -157,7 +186,11 @@ def publish_layers(spark: SparkSession, base_dir: str, warehouse: str | None = N
                       F.lit("view").alias("kind"), "row_count")]
     for table, builder in GOLD_BUILDERS.items():
         path = f"{root}/gold/{table}"
-        builder(silver, taxonomy).write.mode("overwrite").parquet(path)
+        if table == "fct_component_forecast_summary":  # from the forecasts just written, not from a second fit
+            mart = forecast.forecast_summary(spark.table("gold.fct_component_failure_forecast"), trends.daily_failures(silver))
+        else:
+            mart = builder(silver, taxonomy)
+        mart.write.mode("overwrite").parquet(path)
         spark.catalog.refreshByPath(path)
         spark.sql(f"DROP TABLE IF EXISTS gold.{table}")
         spark.sql(f"CREATE TABLE gold.{table} USING parquet LOCATION '{path}'")
