@@ -169,18 +169,42 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got[21] == got[22] == "" and len(got) == len(rows)
 
 
+def test_main_text_in_pages_of_several_layouts(spark):
+    """Made-up pages: comments, notices and sidebars hold paragraphs like the article's, and some pages mark no article."""
+    said = lambda seed: [prose(seed + i, 12 + 9 * i) for i in range(3)]
+    block = lambda seed: "".join(f"<p>{t}</p>" for t in said(seed))
+    layouts = [
+        lambda s: f"<nav><a href=x>Menu</a></nav><article>{block(s)}<ol class='comment-list'><li><p>{prose(s + 7, 20)}</ol></article><footer>End</footer>",
+        lambda s: f"<div class='cookie-notice'><p>{prose(s + 7, 20)}</p></div><main>{block(s)}</main><aside><p>{prose(s + 8, 30)}</p></aside>",
+        lambda s: f"<div class='menu'><a href=x>Menu</a></div><div>{block(s)}</div><div id='comments'><p>{prose(s + 9, 30)}</p></div><div class='sidebar'><p>{prose(s, 9)}</p></div>"]
+    rows = [(i, f"<html><body>{layouts[i % 3](10 * i)}</body></html>") for i in range(90)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages, html_text.fit_tree_model(pages)).collect()}
+    assert got == {i: "\n\n".join(said(10 * i)) for i in range(90)}
+
+
+def test_an_article_of_many_short_paragraphs_is_kept_whole(spark):
+    usual = f"<body><div class=ad>Buy</div><article><h1>Title</h1><p>{prose(1, 60)}</p></article><footer>{prose(2, 8)}</footer></body>"
+    short = "<body><article>" + "<p>Ha ha.</p>" * 500 + "</article></body>"
+    pages = spark.createDataFrame([(i, usual) for i in range(30)] + [(30, short)], "page_id long, html string")
+    model = html_text.fit_tree_model(pages.where("page_id < 30"))
+    assert model.main_text(short) == "\n\n".join(["Ha ha."] * 500)
+
+
 def test_tree_marginals_equal_a_sum_over_all_states():
     from itertools import product
     from math import exp
     page = html_text.Page("<div><p>one</p><ul><li>two</ul></div><p>three")
-    model = html_text.TreeModel({"tag p": (2, 9), "tag li": (7, 1), "tag div": (3, 4), "tag ul": (5, 2), "below 0": (15, 4), "below 1": (2, 12)})
+    model = html_text.TreeModel({"links 0": (2, 9), "length 3": (3, 4), "below 0": (15, 4), "below 1": (2, 12),
+                                "below 0 p": (4, 3), "below 1 p": (1, 5), "below 0 li": (7, 1), "below 1 ul": (1, 2)})
     n, seen = len(page.tags), [sum(model.seen.get(k, 0) for k in s) for s in page.observed()]
     weight = [0.0] * n
     total = 0.0
     for states in product((0, 1), repeat=n):
-        w = model.below[0][states[0]]
+        w = 1.0
         for i, s in enumerate(states):
-            w *= exp(seen[i] * s) * (model.below[states[page.parents[i]]][s] if i else 1)
+            content = model.share(states[page.parents[i]] if i else 0, page.tags[i])
+            w *= exp(seen[i] * s) * (content if s else 1 - content)
         total += w
         for i, s in enumerate(states):
             weight[i] += w * s

@@ -1,8 +1,9 @@
 """Main text of web pages by inference on the tree of their elements.
 
 Every block element is either content or not.  How likely it is depends on
-what can be seen of it (tag, class names, share of link text, length) and on
-its parent's state.  Both kinds of potentials are counts from labelled pages.
+what can be seen of it (class names, share of link text, length) and on its
+parent's state: a paragraph is content where its parent is, an article anywhere.
+Both kinds of potentials are counts from labelled pages.
 One sum-product pass up the tree and one down give each element's probability
 given the whole page, and the text of the likely ones is the page's main text.
 """
@@ -42,6 +43,8 @@ FURNITURE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb bread
                             "promoted related reply replies sharing share sidebar social sponsor sponsored subscribe toolbar widget".split())
 CONTENT_TAGS = frozenset({"article", "main"})
 WORDS = re.compile(r"[a-z]+")
+#: From how many characters on the length of an element's text counts.
+LONG = 64
 
 
 class Page(HTMLParser):
@@ -107,65 +110,83 @@ class Page(HTMLParser):
         if self.links:
             self.linked += len(data)
 
+    def kinds(self) -> list[str]:
+        """The tag of each element, told apart by whether its names speak of page furniture."""
+        return [f"furniture {tag}" if names & FURNITURE_WORDS else tag for tag, names in zip(self.tags, self.names, strict=True)]
+
     def observed(self) -> list[list[str]]:
-        """What the model sees of each element."""
+        """What the model sees of each element beside its kind."""
         sizes, linked = [0] * len(self.tags), [0] * len(self.tags)
         for node, text, in_links in self.runs:
             sizes[node] += len(text)
             linked[node] += in_links
         out = []
-        for tag, names, size, links in zip(self.tags, self.names, sizes, linked, strict=True):
-            seen = [f"tag {tag}", f"length {min(size.bit_length() // 2, 5)}"]
+        for names, size, links in zip(self.names, sizes, linked, strict=True):
+            seen = [f"name {w}" for w in names]
             if size:
                 seen.append(f"links {min(4 * links // size, 4)}")
-            seen += [f"name {w}" for w in names]
+            if size >= LONG:  # short paragraphs say nothing: an article may hold hundreds
+                seen.append(f"length {min(size.bit_length() // 2, 5)}")
             if names & FURNITURE_WORDS:
                 seen.append("named as furniture")
             out.append(seen)
         return out
 
-    def labels(self) -> list[int]:
-        """1 inside the element that the page marks as its article, without the furniture in there."""
+    def labels(self) -> list[int | None]:
+        """1 inside the element that the page marks as its article, without the furniture in there.
+
+        On a page that marks none, only furniture is known (0) and the rest is None.
+        """
         state = []
         for tag, parent, names in zip(self.tags, self.parents, self.names, strict=True):
             above = state[parent] if parent >= 0 else 0
             furniture = tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS)
             state.append(2 if above == 2 or furniture else 1 if above == 1 or tag in CONTENT_TAGS else 0)
-        return [int(s == 1) for s in state]
+        marked = 1 in state
+        return [int(s == 1) if marked or s == 2 else None for s in state]
 
 
 class TreeModel:
-    """Potentials as log ratios; the states are 0 (other) and 1 (content)."""
+    """Potentials from counts; the states are 0 (other) and 1 (content)."""
 
     def __init__(self, counts: dict[str, tuple[int, int]], smoothing: float = 0.5) -> None:
         """``counts``: how often each observation was made of an element in either state.
 
-        The keys "below 0" and "below 1" count elements by their parent's state.
+        The keys "below 0" and "below 1" count elements by their parent's state,
+        "below 0 p" and so on those of one kind (see ``Page.kinds``).
         """
-        total = [sum(v[s] for k, v in counts.items() if k.startswith("below")) for s in (0, 1)]
+        above = [counts.get(f"below {parent}", (0, 0)) for parent in (0, 1)]
+        total = [above[0][s] + above[1][s] for s in (0, 1)]
         rate = lambda k, s: (counts[k][s] + smoothing) / (total[s] + 2 * smoothing)
         self.seen = {k: log(rate(k, 1)) - log(rate(k, 0)) for k in counts if not k.startswith("below")}
-        self.below = []
-        for parent in (0, 1):
-            other, content = counts.get(f"below {parent}", (0, 0))
-            share = (content + smoothing) / (other + content + 2 * smoothing)
-            self.below.append((1 - share, share))
+        self.usual = [(content + smoothing) / (other + content + 2 * smoothing) for other, content in above]
+        self.below = {}
+        for k, (other, content) in counts.items():
+            if k.startswith("below ") and len(k) > len("below 0"):
+                usual = self.usual[int(k[len("below ")])]
+                self.below[k] = (content + smoothing * usual) / (other + content + smoothing)
+
+    def share(self, parent: int, kind: str) -> float:
+        """Share of content among elements of a kind below a parent in state ``parent``; that of all for an unknown kind."""
+        return self.below.get(f"below {parent} {kind}", self.usual[parent])
 
     def marginals(self, page: Page) -> list[float]:
         """Probability of content for each element, given all that is seen of the page."""
         parents, n = page.parents, len(page.parents)
-        (a, b), (c, d) = self.below
+        steps = [(self.share(0, kind), self.share(1, kind)) for kind in page.kinds()]
         own = [min(max(sum(self.seen.get(k, 0.0) for k in seen), -30.0), 30.0) for seen in page.observed()]
         up, message = own[:], [0.0] * n  # log ratios
         for i in range(n - 1, 0, -1):  # children come after their parents
+            low, high = steps[i]
             odds = exp(min(max(up[i], -30.0), 30.0))
-            message[i] = log(c + d * odds) - log(a + b * odds)
+            message[i] = log(1 - high + high * odds) - log(1 - low + low * odds)
             up[parents[i]] += message[i]
         belief = [0.0] * n
-        belief[0] = up[0] + log(b) - log(a)
+        belief[0] = up[0] + log(steps[0][0]) - log(1 - steps[0][0])
         for i in range(1, n):
+            low, high = steps[i]
             odds = exp(min(max(belief[parents[i]] - message[i], -30.0), 30.0))
-            belief[i] = up[i] + log(b + d * odds) - log(a + c * odds)
+            belief[i] = up[i] + log(low + high * odds) - log(1 - low + (1 - high) * odds)
         return [1 / (1 + exp(-min(max(x, -30.0), 30.0))) for x in belief]
 
     def main_text(self, html: str | None) -> str:
@@ -181,17 +202,27 @@ class TreeModel:
 
 
 def fit_tree_model(pages: DataFrame, html: str = "html", max_pages: int = 2000) -> TreeModel:
-    """Count potentials on at most ``max_pages`` pages that mark their article.
+    """Count potentials on at most ``max_pages`` pages that mark their article and as many that don't.
 
-    The pages are picked by a hash of their markup, so reruns agree.  Only the
-    counts of distinct observations reach the driver.
+    The latter only show what lies inside page furniture.  The pages are picked
+    by a hash of their markup, so reruns agree.  Only the counts of distinct
+    observations reach the driver.
     """
-    marked = pages.where(F.lower(html).rlike("<(article|main)[ >]")).select(F.col(html).alias("html"))
-    # About twice as many by hash first, so that the exact cut sorts few pages.
-    total = marked.count()
-    share = min(1.0, 2 * max_pages / max(total, 1))
+    marks = F.coalesce(F.lower(html).rlike("<(article|main)[ >]"), F.lit(False))
     hashed = F.xxhash64("html")
-    some = marked.where(F.pmod(hashed, F.lit(1_000_003)) < int(share * 1_000_003) + 1).orderBy(hashed).limit(max_pages)
+    read = pages.where(F.length(html) > 0).select(F.col(html).alias("html"), marks.alias("marked"))
+    totals = {r["marked"]: r["count"] for r in read.groupBy("marked").count().collect()}
+
+    def pick(marked: bool) -> DataFrame:
+        # About twice as many by hash first, so that the exact cut sorts few pages.
+        share = min(1.0, 2 * max_pages / totals[marked])
+        return (read.where(F.col("marked") == marked).where(F.pmod(hashed, F.lit(1_000_003)) < int(share * 1_000_003) + 1)
+                .orderBy(hashed).limit(max_pages).select("html"))
+
+    picks = [pick(marked) for marked in sorted(totals)]
+    if not picks:
+        return TreeModel({})
+    some = picks[0] if len(picks) == 1 else picks[0].unionAll(picks[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -199,17 +230,18 @@ def fit_tree_model(pages: DataFrame, html: str = "html", max_pages: int = 2000)
             for html_text in batch.column(0).to_pylist():
                 page = Page(html_text)
                 states = page.labels()
-                for state, parent, what in zip(states, page.parents, page.observed(), strict=True):
-                    seen[state].update(what)
-                    seen[state][f"below {states[parent] if parent >= 0 else 0}"] += 1
+                for state, parent, kind, what in zip(states, page.parents, page.kinds(), page.observed(), strict=True):
+                    if state is not None:
+                        above = f"below {states[parent] or 0 if parent >= 0 else 0}"
+                        seen[state].update([*what, above, f"{above} {kind}"])
         keys = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_pydict({"key": keys, "other": [seen[0][k] for k in keys], "content": [seen[1][k] for k in keys]},
                                          pa.schema([("key", pa.string()), ("other", pa.int64()), ("content", pa.int64())]))
 
     counted = (some.mapInArrow(count, "key string, other long, content long").groupBy("key")
                .agg(F.sum("other").alias("other"), F.sum("content").alias("content")))
-    # Rare class names say little; leaving them out bounds what the driver gets.
-    common = counted.where((F.col("other") + F.col("content") >= 3) | ~F.col("key").startswith("name "))
+    # Rare class names and tags say little; leaving them out bounds what the driver gets.
+    common = counted.where((F.col("other") + F.col("content") >= 3) | ~F.col("key").rlike("^(name|below .) "))
     return TreeModel({r["key"]: (r["other"], r["content"]) for r in common.collect()})
 
 
