@@ -14,7 +14,7 @@ from torquelens.functions.expressions import div_half_even
 from torquelens.operators.forecast import fit_predict
 from torquelens.operators.quality import ACCEPTED_COMPONENTS, conform_landing
 from torquelens.plans import refresh
-from torquelens.plans.loading import RepairStore, load_landing
+from torquelens.plans.loading import BrokenLandingFiles, RepairStore, load_landing, load_landing_folder
 from torquelens.schemas import LANDING_COLUMNS, LANDING_FIELDS, LANDING_SCHEMA
 from torquelens.sources.landing_csv import read_landing_csv
 
@@ -55,6 +55,20 @@ def test_a_file_without_a_column_is_an_error(spark, scratch_dir):
         read_landing_csv(spark, f"{scratch_dir}/in").collect()
 
 
+def test_a_broken_file_is_logged_and_holds_up_no_other(spark, scratch_dir):
+    write_csv(f"{scratch_dir}/in/a.csv", LANDING_FIELDS[1:])
+    write_csv(f"{scratch_dir}/in/b.csv", LANDING_FIELDS)
+    store = RepairStore.open(spark, f"{scratch_dir}/store")
+    with pytest.raises(BrokenLandingFiles, match="a.csv"):
+        load_landing_folder(spark, f"{scratch_dir}/in", store)
+    assert store.bronze(spark).count() == 1
+    write_csv(f"{scratch_dir}/more/c.csv", LANDING_FIELDS)
+    assert load_landing_folder(spark, f"{scratch_dir}/more", store).first()["records_skipped"] == 1
+    runs = store.runs(spark).orderBy("run_id").collect()
+    assert [(r["run_id"], r["status"], r["records_processed"]) for r in runs] == [(1, "SUCCESS", 1), (2, "FAILED", 0), (3, "SUCCESS", 0)]
+    assert "a.csv" in runs[1]["error_message"] and all(r["completed_at"] for r in runs)
+
+
 @pytest.mark.parametrize("field,text,value", [
     ("mileage", "0000000000042", 42), ("mileage", "120\n", None), ("mileage", "2147483648", None),
     ("repair_cost_usd", "12." + "0" * 45, 12), ("repair_cost_usd", "0" * 45 + "12.5", 12.5), ("repair_cost_usd", "12.00000000001", None),

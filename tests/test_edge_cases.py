@@ -185,3 +185,11 @@ def test_filled_rolling_equals_calendar_rolling_on_repair_days(spark, odd_dir):
     assert on_repair_days.exceptAll(by_days.select(*cols)).count() == 0
     assert by_days.select(*cols).exceptAll(on_repair_days).count() == 0
     assert filled.where("rolling_90d_failures = 0 AND trend_30d_vs_90d_ratio IS NOT NULL").count() == 0
+
+
+def test_vehicles_that_still_run_are_not_failures(spark):
+    # "b" last seen at 15 leaves the risk set without a failure.
+    rows = [("a", "Brakes", 10), ("a", "Brakes", 10), ("b", "HVAC System", 15), ("c", "Brakes", 20), ("c", "Brakes", 30), ("d", "Brakes", None)]
+    silver = spark.createDataFrame(rows, "vin string, component string, mileage int")
+    got = [tuple(r) for r in reliability.component_survival(silver).where("component = 'Brakes'").orderBy("mileage").collect()]
+    assert got == [("Brakes", 10, 1, 3, pytest.approx(2 / 3)), ("Brakes", 20, 1, 1, 0.0)]

@@ -116,3 +116,17 @@ def test_linear_model_matches_numpy_fit(spark):
         assert abs(r.yhat - want) <= 0.006
         assert abs(r.trend - (intercept + slope * fx)) <= 0.006
         assert 0 <= r.yhat_lower <= r.yhat <= r.yhat_upper
+
+
+def test_backtest_sees_only_earlier_days(spark):
+    """A made-up trend with a weekly cycle beats the plain mean, and later counts change no forecast."""
+    start = dt.date(2023, 1, 1)
+    series = [("Brakes", start + dt.timedelta(days=i), 20 + i // 10 + 8 * (i % 7 < 5)) for i in range(500)]
+    schema = "component string, repair_date date, daily_failures long"
+    got = forecast.forecast_backtest(spark.createDataFrame(series, schema)).orderBy("horizon_bucket").collect()
+    assert sum(r["days_compared"] for r in got) == 90 and len(got) == 3
+    assert all(r["mean_abs_error"] < r["baseline_abs_error"] / 3 for r in got)
+    changed = [(c, day, n if i < 410 else 0) for i, (c, day, n) in enumerate(series)]
+    again = forecast.forecast_backtest(spark.createDataFrame(changed, schema)).orderBy("horizon_bucket").collect()
+    assert [r["forecast_failures"] for r in again] == [r["forecast_failures"] for r in got]
+    assert forecast.forecast_backtest(spark.createDataFrame(series[:110], schema)).count() == 0

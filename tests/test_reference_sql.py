@@ -23,6 +23,7 @@ CASES = [
     ("value_counts", jobs.value_counts, marts.VALUE_COUNTS_SQL, False),
     ("filter_options", jobs.filter_options, marts.FILTER_OPTIONS_SQL, False),
     ("component_mttf", jobs.component_mttf, reliability.COMPONENT_MTTF_SQL, False),
+    ("component_survival", jobs.component_survival, reliability.COMPONENT_SURVIVAL_SQL, False),
     ("mttf_by_component", jobs.mttf_by_component, reliability.MTTF_BY_COMPONENT_SQL, True),
     ("fleet_mttf", jobs.fleet_mttf, reliability.FLEET_MTTF_SQL, False),
     ("mttf_risk_band", jobs.mttf_risk_band, reliability.MTTF_RISK_BAND_SQL, False),

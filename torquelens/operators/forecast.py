@@ -204,6 +204,28 @@ def forecast_summary(forecast: DataFrame, daily: DataFrame) -> DataFrame:
                       F.when(risky, "high").otherwise("normal").alias("risk_flag"))
 
 
+def forecast_backtest(daily: DataFrame, held_days: int = HORIZON_DAYS) -> DataFrame:
+    """How far forecasts were off: fit on all but each component's last days, then compare with what happened.
+
+    One row per component and horizon bucket.  The baseline predicts the mean of
+    the training days for every day; a useful forecast has the smaller error.
+    Days without repairs have no count and are not compared.
+    """
+    last = daily.groupBy("component").agg(F.max("repair_date").alias("last_day"))
+    training = (daily.join(last, "component").where(F.col("repair_date") <= F.date_sub("last_day", held_days))
+                .select("component", "repair_date", "daily_failures"))
+    mean = training.groupBy("component").agg(F.avg("daily_failures").alias("usual"))
+    seen = daily.select("component", F.col("repair_date").alias("ds"), F.col("daily_failures").alias("observed"))
+    off = lambda guess: F.avg(F.abs(F.col(guess) - F.col("observed")))
+    inside = F.col("observed").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return (component_forecast(training).join(seen, ["component", "ds"]).join(mean, "component")
+            .groupBy("component", "horizon_bucket")
+            .agg(F.count(F.lit(1)).alias("days_compared"), F.sum("observed").alias("actual_failures"),
+                 F.sum(F.col("yhat").cast("decimal(20,2)")).cast("double").alias("forecast_failures"),
+                 off("yhat").alias("mean_abs_error"), off("usual").alias("baseline_abs_error"),
+                 F.avg(inside.cast("int")).alias("interval_coverage")))
+
+
 def forecast_with_history(daily: DataFrame, forecast: DataFrame, component: DataFrame) -> DataFrame:
     """Observed days then forecast days of the chosen component, by date.
 

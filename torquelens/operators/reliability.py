@@ -148,3 +148,54 @@ WITH mttf AS ({COMPONENT_MTTF_SQL})
 SELECT component, vehicle_model, mttf_miles, failure_count, unique_vehicles_affected, avg_repair_cost_usd
 FROM mttf ORDER BY mttf_miles ASC NULLS LAST, component, vehicle_model NULLS LAST LIMIT 15
 """
+
+
+def component_survival(silver: DataFrame) -> DataFrame:
+    """Kaplan-Meier curve per component: the share of vehicles that pass each mileage without a first failure.
+
+    Every vehicle with a known mileage counts for every component.  One that
+    never had the component repaired leaves at its last known mileage, so
+    vehicles that still run don't count as failures.  Vehicles are never paired
+    with components: those at risk are all vehicles, less those whose last
+    mileage lies below, less this component's failures below, plus the vehicles
+    in both.  The windows run over counts per mileage, whose number is bounded
+    by the odometer's range.
+    """
+    known = silver.where(F.col("mileage").isNotNull())
+    last = known.groupBy("vin").agg(F.max("mileage").alias("last"))
+    first = known.groupBy("component", "vin").agg(F.min("mileage").alias("mileage"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    # Each failed vehicle counts at its failure and, to be taken back, at its last mileage.
+    events = (first.join(last, "vin")
+              .select("component", F.explode(F.array(F.struct("mileage", one.alias("failures"), none.alias("both")),
+                                                     F.struct(F.col("last").alias("mileage"), none.alias("failures"), one.alias("both")))).alias("e"))
+              .groupBy("component", "e.mileage").agg(F.sum("e.failures").alias("failures"), F.sum("e.both").alias("both")))
+    below = lambda window: window.orderBy("mileage").rowsBetween(Window.unboundedPreceding, -1)
+    points = (last.groupBy(F.col("last").alias("mileage")).agg(F.count(F.lit(1)).alias("vehicles"))
+              .unionByName(events.select("mileage", none.alias("vehicles")))
+              .groupBy("mileage").agg(F.sum("vehicles").alias("vehicles")))
+    remaining = points.select("mileage", (F.sum("vehicles").over(Window.partitionBy())
+                                          - F.coalesce(F.sum("vehicles").over(below(Window)), none)).alias("remaining"))
+    by_component = below(Window.partitionBy("component"))
+    gone = F.coalesce(F.sum(F.col("failures") - F.col("both")).over(by_component), none)
+    at_risk = events.withColumn("gone", gone).where("failures > 0").join(remaining, "mileage").withColumn("at_risk", F.col("remaining") - F.col("gone"))
+    upto = Window.partitionBy("component").orderBy("mileage").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select("component", "mileage", "failures", "at_risk",
+                          F.product(1 - F.col("failures") / F.col("at_risk")).over(upto).alias("survival"))
+
+
+COMPONENT_SURVIVAL_SQL = with_silver("""
+, known AS (SELECT component, vin, mileage FROM silver WHERE mileage IS NOT NULL),
+vehicles AS (SELECT vin, max(mileage) AS last FROM known GROUP BY vin),
+failed AS (SELECT component, vin, min(mileage) AS first FROM known GROUP BY component, vin),
+lives AS (SELECT c.component, coalesce(f.first, v.last) AS mileage, f.first IS NOT NULL AS fails
+          FROM (SELECT DISTINCT component FROM known) c CROSS JOIN vehicles v
+          LEFT JOIN failed f ON f.component = c.component AND f.vin = v.vin),
+counts AS (SELECT component, mileage, count(*) FILTER (fails) AS failures,
+                  CAST(sum(count(*)) OVER (PARTITION BY component ORDER BY mileage DESC) AS BIGINT) AS at_risk
+           FROM lives GROUP BY component, mileage)
+SELECT component, mileage, failures, at_risk,
+       product(1 - failures / at_risk) OVER (PARTITION BY component ORDER BY mileage) AS survival
+FROM counts WHERE failures > 0
+""")

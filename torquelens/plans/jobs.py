@@ -94,6 +94,11 @@ def top_reliability_concerns(spark: SparkSession, base_dir: str) -> DataFrame:
     return reliability.top_reliability_concerns(component_mttf(spark, base_dir))
 
 
+def component_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of vehicles that reach each mileage without a first failure of a component."""
+    return reliability.component_survival(silver(spark, base_dir))
+
+
 # --- daily series and rolling trends ----------------------------------------
 
 def daily_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,6 +236,11 @@ def forecast_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_summary(forecast.component_forecast(daily), daily)
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of the last 90 days from the days before, against what happened."""
+    return forecast.forecast_backtest(daily_failures(spark, base_dir))
+
+
 def forecast_with_history(spark: SparkSession, base_dir: str, component: str | None = None) -> DataFrame:
     """History and forecast of one component; by default the first in code-point order."""
     daily = daily_failures(spark, base_dir)
