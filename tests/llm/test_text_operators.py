@@ -129,7 +129,7 @@ def test_mix_reaches_its_targets(spark):
     for rank, source in enumerate(["a", "b", "c", None]):
         own = [r for r in got if r["source"] == source]
         assert own[0]["target"] == pytest.approx(total * (1, 2, 3, 1)[rank] / 7)
-        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], rel=0.01)
+        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], rel=0.003)
     assert sorted(got) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 

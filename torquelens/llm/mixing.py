@@ -105,14 +105,16 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     copies = F.shiftright(upto, PARTS) - F.shiftright(upto - F.col("parts"), PARTS)
     whole = _running(rated, "parts").withColumn("copies", copies).drop("upto").checkpoint()
 
-    # What is still missing or too much is made good with the smallest documents.
-    missing = whole.groupBy("key").agg(F.round(F.first("target") - F.sum(F.col("copies") * F.col("size"))).cast("long").alias("missing"))
-    free = F.when(F.col("missing") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
-    fitted = _running(whole.join(missing, "key").withColumn("words", F.when(free, F.col("size")).otherwise(0)), "words")
-    step = F.when((F.col("words") > 0) & (F.col("upto") <= F.abs("missing")), F.signum("missing")).otherwise(0).cast("long")
-    return (fitted.withColumn("copies", F.col("copies") + step)
-            .select(F.col("doc_id").alias(doc_id), F.col("source").alias(source), "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+    # What is still missing or too much is made good with the smallest documents, the rest of that with yet smaller ones.
+    for _ in range(2):
+        missing = whole.groupBy("key").agg(F.round(F.first("target") - F.sum(F.col("copies") * F.col("size"))).cast("long").alias("missing"))
+        free = F.when(F.col("missing") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
+        fitted = _running(whole.join(missing, "key").withColumn("words", F.when(free, F.col("size")).otherwise(0)), "words")
+        nearer = 2 * F.col("upto") - F.col("words") <= 2 * F.abs("missing")
+        step = F.when((F.col("words") > 0) & nearer, F.signum("missing")).otherwise(0).cast("long")
+        whole = fitted.withColumn("copies", F.col("copies") + step).drop("missing", "words", "upto").checkpoint()
+    return whole.select(F.col("doc_id").alias(doc_id), F.col("source").alias(source), "size", "source_size", "target", "copies",
+                        (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def _running(rated: DataFrame, value: str) -> DataFrame:
