@@ -107,9 +107,11 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
 
     # What is still missing or too much is made good with the smallest documents, the rest of that with yet smaller ones.
     for _ in range(2):
-        missing = whole.groupBy("key").agg(F.round(F.first("target") - F.sum(F.col("copies") * F.col("size"))).cast("long").alias("missing"))
+        # By range as well, so that the join doesn't gather a large source in one task.
+        taken = whole.groupBy("key", "place").agg(F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken"))
+        missing = taken.select("key", "place", F.round(F.col("target") - F.sum("taken").over(Window.partitionBy("key"))).cast("long").alias("missing"))
         free = F.when(F.col("missing") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
-        fitted = _running(whole.join(missing, "key").withColumn("words", F.when(free, F.col("size")).otherwise(0)), "words")
+        fitted = _running(whole.join(missing, ["key", "place"]).withColumn("words", F.when(free, F.col("size")).otherwise(0)), "words")
         nearer = 2 * F.col("upto") - F.col("words") <= 2 * F.abs("missing")
         step = F.when((F.col("words") > 0) & nearer, F.signum("missing")).otherwise(0).cast("long")
         whole = fitted.withColumn("copies", F.col("copies") + step).drop("missing", "words", "upto").checkpoint()
