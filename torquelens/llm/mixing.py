@@ -98,7 +98,9 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
 
     rate = F.exp(F.least(F.coalesce("tilt", F.lit(0.0)) * F.col("size"), F.log(F.lit(float(most)))))
     order = ["key", "size", "shuffled", "doc_id"]
-    rated = (sized.join(sources.join(tilts, "key", "left").select("key", "source_size", "target", "tilt"), "key")
+    # Saved, so that Spark sees how small it is and need not gather a large source in one task to join it.
+    tilted = sources.join(tilts, "key", "left").select("key", "source_size", "target", "tilt").checkpoint()
+    rated = (sized.join(tilted, "key")
              .withColumn("parts", F.round(rate * (1 << PARTS)).cast("long")).withColumn("shuffled", F.xxhash64("doc_id"))
              .repartitionByRange(*order).withColumn("place", F.spark_partition_id()).checkpoint())
     upto = F.col("upto") + (1 << PARTS - 1)
