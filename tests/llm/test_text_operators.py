@@ -92,6 +92,20 @@ def test_secrets_match_and_contents_are_scanned_once(spark, scratch_dir):
     assert by_id[0] == "🎉 [SECRET]' and [SECRET]" and by_id[7] == "[SECRET]" and by_id[3] == "" and by_id[6] == "password: x"
 
 
+def test_private_keys_are_removed_whole(spark):
+    # Made-up keys: random letters between the marker lines.
+    pick = random.Random(9)
+    lines = ["".join(pick.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(20)] + ["Ab3/x+=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body, sealed = "\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\r\n{sealed}{body}\n{end}", f"{begin}\n{body}", f"{begin}\n{sealed}{body}",
+            "\\n".join([begin, *lines, end]), "\\n".join([begin, *lines]), f"{begin}\n" + f"{lines[0]}\n" * 20_000 + end, begin]
+    rows = [f"before\n{key}\nand after - more" for key in keys] + [f"{keys[2]}\n\nsome words\n{keys[0]} end"]
+    found = secrets.find_secrets(table(spark, rows).select("doc_id", "text", F.col("text").alias("kept")), "text")
+    clean = {r["doc_id"]: r["t"] for r in found.select("doc_id", secrets.redact(F.col("kept"), F.col("findings")).alias("t")).collect()}
+    assert clean == {**{i: "before\n[SECRET]\nand after - more" for i in range(len(keys))}, len(keys): "[SECRET]\n\nsome words\n[SECRET] end"}
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     rows = ["Mail a.b@c.example.com_x@y.org, not a@b", "ip 1.2.3.4 256.1.1.1 1.2.3.4.5", "4111 1111 1111 1111 then 4111111111111112",

@@ -24,12 +24,21 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+#: A private key from its BEGIN to its END line.  Without an END line before the next key or certificate, it takes the
+#: header and base64 lines that follow.  Line breaks may be written as \n, as in JSON.  All repetition is possessive, so
+#: long keys need no backtracking.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:(?:(?:\s|\\+[nr])++[A-Z][A-Za-z-]*+:\x20[^\r\n\\]*+)++(?=(?:\s|\\+[nr])++[A-Za-z0-9+/=]{20}))?+"
+    r"(?:(?:\s|\\+[nr])++[A-Za-z0-9+/=]{20,}+|(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|$)))*+)")
+
 #: In the order in which findings at one place are listed.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("service_token", r"gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
