@@ -243,3 +243,17 @@ def test_licences_are_known_by_their_canonical_text(spark):
     rows = [mit, "Some words\n  licensed under the apache licence, version 2.0\nmore", "none", None, "", "Copyright 2020 X"]
     got = {r["doc_id"]: (r["text_license"], r["notices"]) for r in licenses.find_licenses(table(spark, rows), licenses.known_licenses(spark)).collect()}
     assert got == {0: ("MIT", []), 1: (None, ["Apache-2.0"]), 2: (None, []), 3: (None, []), 4: (None, []), 5: (None, [])}
+
+
+def test_licences_are_known_with_titles_holders_and_in_full(spark):
+    mit, full = licenses.KNOWN[0][1], dict(licenses.full_texts())
+    bsd = full["BSD-3-Clause"].replace("the University", "Some Company").replace("THE REGENTS AND CONTRIBUTORS", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS")
+    cases = [
+        (f"MIT License\n\nCopyright (c) 2020 Someone\n\n{mit}", "MIT", ["MIT"]), (f"The MIT License (MIT)\nCopyright 2020 Dr. Some One, Inc.\n{mit}", "MIT", ["MIT"]),
+        (f"MIT License Copyright (c) 2020 Someone {mit}", "MIT", None), ("BSD 3-Clause License\n\n" + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "), "BSD-3-Clause", []),
+        (full["Apache-2.0"].split("   END OF TERMS")[0], "Apache-2.0", []), (full["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"), "GPL-2.0", []),
+        ("words\nCopyright 2020 X. Released under the MIT License.\nwords", None, ["MIT"]), ("words\n(c) 2020 X, Inc. All rights reserved. Licensed under CC BY 4.0.", None, ["CC-BY-4.0"]),
+        (f"{mit}\nNobody may use it on Mondays.", None, ["MIT"]), ("MIT License", None, []), *((text, name, None) for name, text in full.items())]
+    got = {r["doc_id"]: r for r in licenses.find_licenses(table(spark, [c[0] for c in cases]), licenses.known_licenses(spark)).collect()}
+    assert [got[i]["text_license"] for i in range(len(cases))] == [c[1] for c in cases]
+    assert all(notices is None or got[i]["notices"] == notices for i, (_, _, notices) in enumerate(cases))

@@ -1,13 +1,16 @@
 """Recognise licence texts and notices by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and equivalent spellings don't
-change what a licence says, so they are levelled before hashing.  Whole texts,
-and each of their lines for notices inside longer texts, are joined by digest
-with the known licences.
+Case, punctuation, white space, copyright statements and equivalent spellings
+don't change what a licence says, so they are levelled before hashing; in whole
+texts, so are titles, named holders and the advice on how to apply a licence.
+Whole texts, and each of their lines for notices inside longer texts, are joined
+by digest with the known licences.  The longer ones are in ``license_texts``.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,24 +33,59 @@ KNOWN = (
     ("CC0-1.0", "Licensed under CC0 1.0."),
 )
 #: Spellings that count as the same, as regular expression and replacement.
-SPELLINGS = ((r"licen[cs]e", "license"), (r"and/or|&", " and "), (r"\bcopyright holders?", "copyright holder"),
+SPELLINGS = ((r"licen[cs]e", "license"), (r"and/or|&", " and "), (r"https://", "http://"), (r"\bcopyright holders?", "copyright holder"),
              (r"\b(?:version|v\.?) ?(?=[0-9])", "version "))
 
+#: A copyright statement at the start of a line or after a title, up to where the line goes on with terms.
+COPYRIGHT = (
+    r"(?m)(?:^|(?<=license|\(mit\)))[^\p{L}\p{N}©\n]*+(?:copyright[^\p{L}\p{N}©\n]*+(?:c\b|©|[0-9])|c\b[^\p{L}\p{N}\n]*+[0-9]{4}|©)"
+    r"(?:(?!\b(?:(?:licensed|released|distributed|available) under|permission (?:is hereby|to use)|redistribution and use"
+    r"|this (?:work|source|software|program|library|file|project|code|package)\b)|(?<=\. )(?:this|these|you|use|see|subject|everyone)\b)[^\n])*+")
+#: What may differ between copies of one licence, in the canonical form of a whole text, and its replacement.
+SAME_TEXT = (
+    (r"^(?:license )?(?:the )?(?:(?:new |modified |revised |simplified )?(?:mit|expat|x11|isc|0bsd|bsd|(?:bsd )?(?:zero|two|three|[023]) clause(?: bsd)?)"
+     r"(?: new or revised| new| revised| modified| simplified)? license(?: (?:mit|expat|x11|isc|0bsd))?"
+     r"|apache license version 2 0 january 2004(?: http www apache org licenses)?|mozilla public license version [0-9] [0-9]"
+     r"|gnu (?:lesser |library )?general public license version [0-9 ]+(?:[0-9]+ )?(?:february|june) [0-9]{4}) ", ""),
+    (r"(neither the names? of |software is provided by |in no event shall ).{1,150}?( nor the names of | as is | be liable )", "$1holder$2"),
+    (r" [1-3] (?=redistributions (?:of source|in binary)|neither the name)", " "),
+    (r"gnu library general public", "gnu lesser general public"),
+    (r"(?:^| )(?:675 mass ave cambridge|59 temple place[a-z0-9 ]{0,12} boston|51 franklin st(?:reet)? fifth floor boston) ma [0-9 ]{5,10} usa", ""),
+    (r"(?: end of terms and conditions)?(?: appendix)? how to apply (?:these terms|the apache license) to your .{0,6000}"
+     r"(?:limitations under the license|instead of this license|why not lgpl html|that s all there is to it)$| end of terms and conditions$", ""),
+)
+
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of ``text`` in canonical form, without empty and copyright lines."""
-    levelled = F.lower(F.coalesce(text, F.lit("")))
+    """The lines of ``text`` in canonical form, without copyright statements and empty lines."""
+    levelled = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\r\n?", "\n")
     for pattern, same in SPELLINGS:
         levelled = F.regexp_replace(levelled, pattern, same)
-    plain = F.regexp_replace(F.regexp_replace(levelled, r"\r\n?", "\n"), r"[^\p{L}\p{N}©\n]+", " ")
+    plain = F.regexp_replace(F.regexp_replace(levelled, COPYRIGHT, " "), r"[^\p{L}\p{N}©\n]+", " ")
     lines = F.transform(F.split(plain, "\n", -1), lambda line: F.trim(line))
-    return F.filter(lines, lambda line: (line != "") & ~line.rlike(r"^(copyright (c |©|[0-9])|c [0-9]{4}|©|all rights reserved$)"))
+    return F.filter(lines, lambda line: (line != "") & (line != "all rights reserved"))
+
+
+def canonical_text(lines: Column) -> Column:
+    """Canonical lines as one text in which all copies of a licence are the same."""
+    whole = F.array_join(lines, " ")
+    for pattern, same in SAME_TEXT:
+        whole = F.regexp_replace(whole, pattern, same)
+    return F.trim(whole)
+
+
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """SPDX name and text of the licences in ``license_texts``."""
+    folder = files("torquelens.llm").joinpath("license_texts")
+    return tuple((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name))
 
 
-def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """``license`` and ``digest`` of (name, text) pairs."""
-    named = spark.createDataFrame(list(texts), "license string, text string")
-    return named.select("license", F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest")).distinct()
+def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """``license`` and ``digest`` of (name, text) pairs, by default all known here: as a whole text and as a single line."""
+    named = spark.createDataFrame(list(KNOWN + full_texts() if texts is None else texts), "license string, text string")
+    lines = named.select("license", canonical_lines(F.col("text")).alias("lines"))
+    forms = F.array(canonical_text(F.col("lines")), F.array_join("lines", " "))
+    return lines.select("license", F.explode(forms).alias("form")).select("license", F.sha2("form", 256).alias("digest")).distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
@@ -57,7 +95,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     """
     row = F.xxhash64(*docs.columns)
     lines = docs.select(row.alias("row"), canonical_lines(F.col(text)).alias("lines"))
-    whole = F.struct(F.lit(True).alias("whole"), F.sha2(F.array_join("lines", " "), 256).alias("digest"))
+    whole = F.struct(F.lit(True).alias("whole"), F.sha2(canonical_text(F.col("lines")), 256).alias("digest"))
     single = F.transform(F.array_distinct("lines"), lambda line: F.struct(F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest")))
     hits = (lines.where(F.size("lines") > 0).select("row", F.explode(F.concat(F.array(whole), single)).alias("part")).select("row", "part.*")
             .join(known, "digest").groupBy("row")
