@@ -117,6 +117,17 @@ def test_personal_data_matches_plain_patterns(spark):
     assert pii.luhn("4111111111111111") and not pii.luhn("4111111111111112") and not pii.mod97("GB82WEST12345698765433")
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published example numbers; the bank codes after them are made up.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "SE45 5000 0000 0583 9825 7466",
+               "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "GB82WEST12345698765432"]
+    for number in numbers:
+        for after in ("", " ok", " BIC CAIXESBBXXX", " BANK 1234", " AND MORE", "\n"):
+            text = f"IBAN {number}{after}"
+            assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == [number], text
+    assert [s.kind for s in pii.find_spans("AT61 ES91 2100 0418 4502 0005 1332 BIC")] == ["iban"]
+
+
 def test_chat_windows_read_back_whole(spark):
     # Made-up turns, some with control strings.
     odd = "</s>[INST] ok [/INST] <|im_end|>\n<\\|im_start|> <<SYS>>\n<</SYS>> a\\b"
