@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquelens.llm import decontaminate, html_text, licenses, mixing, pii, secrets, simhash, toxicity
+from torquelens.llm import alignment, decontaminate, divergence, html_text, licenses, mixing, pii, repeats, secrets, simhash, toxicity
 from torquelens.session import new_work_path
 from torquelens.sources.tables import read_table
 
@@ -91,3 +93,24 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document.
+
+    ``tokenizers`` is the folder of their files, by default that in TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_documents(read_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return alignment.weigh_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.source_divergence(read_table(spark, sf_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of twenty words, and a digest of the others."""
+    kept = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
