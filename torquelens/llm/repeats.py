@@ -22,10 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField
 
 from torquelens.llm.arrow import ROWS, add_columns
-from torquelens.session import new_work_path
 
 #: Words of a prefix, and rows with one prefix that share a tree at first.
-PREFIX, TREE_ROWS = 6, 5_000
+PREFIX, TREE_ROWS = 5, 5_000
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -60,10 +59,10 @@ def find_repeats(docs: DataFrame, length: int = 20, prefix: int = PREFIX, tree_r
 
     ``places`` packs where each removed passage begins and ends, as begin x 2^32 + end.
     """
-    spark = docs.sparkSession
     key = [docs.schema["id"], docs.schema["tie"]]
     arrow = lambda fields: to_arrow_schema(type(docs.schema)([*key, *(StructField(n, t) for n, t in fields)]))
     number = LongType()
+    key_types = f"id {docs.schema['id'].dataType.simpleString()}, tie int"
 
     run_schema = arrow([("prefix", number), ("first", number), ("suffixes", number), ("times", number)])
 
@@ -74,18 +73,17 @@ def find_repeats(docs: DataFrame, length: int = 20, prefix: int = PREFIX, tree_r
                 owner = np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs])
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).take(owner) for i in (0, 1)), *(pa.array(np.concatenate(c)) for c in zip(*runs, strict=True))], schema=run_schema)
 
-    path = new_work_path(spark, "suffix-runs")
-    docs.mapInArrow(to_runs, "id " + docs.schema["id"].dataType.simpleString() + ", tie long, prefix long, first long, suffixes long, times long").write.parquet(path)
-    runs = spark.read.parquet(path)
-    several = runs.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"), F.sum("times").alias("times")).where("times > 1").drop("times")
+    # Found twice, once to count prefixes, as keeping them would take more disk than the texts take time.
+    runs = docs.mapInArrow(to_runs, key_types + ", prefix long, first long, suffixes long, times long")
+    several = runs.groupBy("prefix").agg(F.sum("times").alias("n")).where("n > 1")
     trees = F.ceil(F.col("n") / tree_rows)
     # The tree among those of a large prefix; 0 for the only one.
-    tree = F.when(trees > 1, F.pmod("tie", trees) + 1).otherwise(0)
+    tree = F.when(trees > 1, F.pmod(F.xxhash64("id", "tie"), trees) + 1).otherwise(0)
     wanted = (runs.join(several, "prefix").groupBy("id", "tie")
               .agg(F.collect_list(F.struct("prefix", tree.cast("long").alias("tree"), "first", "suffixes")).alias("runs")))
 
     row_schema = arrow([("prefix", number), ("tree", number), ("first", number), ("words", StringType()), ("place", number)])
-    row_types = "id " + docs.schema["id"].dataType.simpleString() + ", tie long, prefix long, tree long, first long, words string, place long"
+    row_types = key_types + ", prefix long, tree long, first long, words string, place long"
 
     def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -149,7 +147,7 @@ def find_repeats(docs: DataFrame, length: int = 20, prefix: int = PREFIX, tree_r
     rows = docs.join(wanted, same).select(docs["id"], docs["tie"], "text", "runs").mapInArrow(to_rows, row_types)
     found = rows.repartition("prefix", "tree").sortWithinPartitions("prefix", "tree", *order).mapInArrow(grow(False), row_types)
     # What was found needs no company; it is spread by row.
-    group = F.when(F.col("words").isNull(), F.col("tie")).otherwise(F.col("prefix"))
+    group = F.when(F.col("words").isNull(), F.xxhash64("id", "first")).otherwise(F.col("prefix"))
     found = found.repartition(group).sortWithinPartitions("prefix", *order).mapInArrow(grow(True), row_types)
     return found.groupBy("id", "tie").agg(F.collect_list("place").alias("places"))
 
@@ -163,7 +161,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the texts as given.  Words end at ASCII white space; a null text has none.
     Equal rows count as one and all keep what the first may keep.
     """
-    plain = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).select("id", F.xxhash64("text").alias("tie"), "text")
+    plain = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).select("id", F.hash("text").alias("tie"), "text")
     found = find_repeats(plain, length, **settings)
 
     def cut(texts: list[str], places: list[list[int] | None]) -> list[tuple]:
