@@ -109,3 +109,32 @@ def conversation(turns: list[tuple]) -> tuple:
     turns = [(r or "", t or "") for r, t in turns]
     said = "".join(t for r, t in turns if r == "assistant")
     return len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(said), digest(said)
+
+
+def without_repeats(docs: list[tuple], length: int = 20) -> dict:
+    """Words kept of each document, going by id, then start."""
+    seen, out = set(), {}
+    for doc, text in sorted(docs):
+        words = (text or "").encode().split()
+        gone = [False] * len(words)
+        for i in range(len(words) - length + 1):
+            window = tuple(words[i:i + length])
+            if window in seen:
+                gone[i:i + length] = [True] * length
+            seen.add(window)
+        out[doc] = b" ".join(w for w, g in zip(words, gone) if not g).decode()
+    return out
+
+
+def alignment(a: list[tuple], b: list[tuple]) -> tuple[str, list[tuple]]:
+    """Groups as text and links, of tokens as (id, bytes)."""
+    spans = []
+    for side in (a, b):
+        at = 0
+        spans.append([(at := at + size, at - size, i) for i, size in side])
+    links = [(x, y) for end_a, begin_a, x in spans[0] for end_b, begin_b, y in spans[1] if begin_a < end_b and begin_b < end_a]
+    groups, last = [], 0
+    for end in sorted({s[0] for s in spans[0]} & {s[0] for s in spans[1]}):
+        groups.append(";".join(",".join(str(i) for e, _, i in side if last < e <= end) for side in spans))
+        last = end
+    return "|".join(groups), links

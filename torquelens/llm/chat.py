@@ -76,18 +76,18 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256, con
         F.slice("turns", F.col("system") + 1, F.size("turns")), F.array(opening_of(F.lit(1), F.col("system_end"))),
         lambda found, t: F.when((t["n"] > F.col("system") + 1) & (t["end"] - F.element_at(found, -1)["begin"] > F.col("room")),
                                 F.concat(found, F.array(opening_of(t["n"], t["begin"])))).otherwise(found))
-    windows = (talks.withColumns({"system": system, "system_end": system_end})
-               .withColumn("room", F.lit(budget - history) - F.col("system_end"))
-               .withColumn("starts", starts)
-               .select("conv_id", "turns", "system", F.posexplode("starts").alias("window", "start"), "starts")
-               .withColumn("next", F.coalesce(F.get("starts", F.col("window") + 1)["n"], F.size("turns") + 1)))
-    at = F.col("start")["n"]
-    opening = F.element_at("turns", at)
-    from_turn = F.when(F.col("window") == 0, at).otherwise(F.greatest(opening["recent"], F.col("system") + 1))
-    cut = (windows.withColumn("from", from_turn)
-           .withColumns({"kept": F.when(F.col("window") == 0, F.slice("turns", 1, 0)).otherwise(F.slice("turns", F.lit(1), F.col("system"))),
-                         "past": F.slice("turns", F.col("from"), at - F.col("from")), "new": F.slice("turns", at, F.col("next") - at)})
-           .drop("turns", "starts"))
+    # Each window takes only its own turns along, so memory grows with the conversation.
+    def cut(start: Column, window: Column) -> Column:
+        at, system_turns = start["n"], F.col("system")
+        following = F.coalesce(F.get("starts", window + 1)["n"], F.size("turns") + 1)
+        from_turn = F.when(window == 0, at).otherwise(F.greatest(F.element_at("turns", at)["recent"], system_turns + 1))
+        return F.struct(window.alias("window"), F.slice("turns", F.lit(1), F.when(window == 0, 0).otherwise(system_turns)).alias("kept"),
+                        F.slice("turns", from_turn, at - from_turn).alias("past"), F.slice("turns", at, following - at).alias("new"))
+
+    cut = (talks.withColumns({"system": system, "system_end": system_end})
+           .withColumn("room", F.lit(budget - history) - F.col("system_end"))
+           .withColumn("starts", starts)
+           .select("conv_id", F.explode(F.transform("starts", cut)).alias("cut")).select("conv_id", "cut.*"))
     length = lambda part: F.aggregate(part, F.lit(0), lambda total, t: total + F.length(t["message"]))
     joined = F.array_join(F.transform(F.concat("kept", "past", "new"), lambda t: t["message"]), "")
     said = F.filter("new", lambda t: t["role"] == "assistant")

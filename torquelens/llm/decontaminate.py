@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from torquelens.llm.rows import row_key
 from torquelens.session import new_work_path
 
 #: A kept hash carries its position in its lowest bits.
@@ -102,7 +103,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_text: str = "text"
     which takes ``settings``).  Items and documents without words match nothing, a
     null item id is listed as "".
     """
-    key = F.xxhash64(*docs.columns)
+    key = row_key(docs)
     found = (find_passages(docs, items, key, doc_text, **settings).groupBy(F.col("key").alias("_passages_of"))
              .agg(F.collect_set("item").alias("_items"), F.collect_set(F.struct("begin", "end")).alias("_places")))
     hit = F.size(F.array_distinct(F.flatten(F.transform("_places", lambda p: F.sequence(p["begin"], p["end"])))))
@@ -115,7 +116,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_text: str = "text"
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """``docs`` without those that hold a passage of an item."""
-    key = F.xxhash64(*docs.columns)
+    key = row_key(docs)
     # Saved first, so that Spark knows how few they are when it joins them.
     path = new_work_path(docs.sparkSession, "contaminated")
     find_passages(docs, items, key, **settings).select(F.col("key").alias("_passages_of")).distinct().write.parquet(path)

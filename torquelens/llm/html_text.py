@@ -54,7 +54,9 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.names = ["#page"], [-1], [frozenset()]
         self.runs: list[tuple[int, str, int]] = []  # element, text, characters of it in links
+        self.furniture, self.article = [False], [False]  # by names; in an element that marks an article
         self.open, self.links, self.parts, self.linked = [0], 0, [], 0
+        self.opened = Counter()  # open elements by tag
         self.feed(html)
         self.close()
         self._end_run()
@@ -67,9 +69,12 @@ class Page(HTMLParser):
 
     def _pop(self, tags: set[str] | frozenset[str], until: set[str] | frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, and all in it, unless one of ``until`` is nearer."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[k]]
             if tag in tags:
+                self.opened.subtract(self.tags[i] for i in self.open[k:])
                 del self.open[k:]
                 return
             if tag in until:
@@ -88,11 +93,16 @@ class Page(HTMLParser):
             until = SCOPES.get(tag, frozenset()) | ({"li", "td", "th", "div", "article", "section", "body"} - closes)
             self._pop(closes, until)
         names = frozenset(w for k, v in attrs if k in ("class", "id", "role") and v for w in WORDS.findall(v.lower()))
+        inside = self.article[self.open[-1]]
+        # The header of an article holds its title.
+        self.furniture.append(bool(names & FURNITURE_WORDS - ({"header"} if inside else set())))
+        self.article.append(inside or tag in CONTENT_TAGS)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.names.append(names)
         if tag not in EMPTY:
             self.open.append(len(self.tags) - 1)
+            self.opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -112,7 +122,7 @@ class Page(HTMLParser):
 
     def kinds(self) -> list[str]:
         """The tag of each element, told apart by whether its names speak of page furniture."""
-        return [f"furniture {tag}" if names & FURNITURE_WORDS else tag for tag, names in zip(self.tags, self.names, strict=True)]
+        return [f"furniture {tag}" if furniture else tag for tag, furniture in zip(self.tags, self.furniture, strict=True)]
 
     def observed(self) -> list[list[str]]:
         """What the model sees of each element beside its kind."""
@@ -121,13 +131,13 @@ class Page(HTMLParser):
             sizes[node] += len(text)
             linked[node] += in_links
         out = []
-        for names, size, links in zip(self.names, sizes, linked, strict=True):
-            seen = [f"name {w}" for w in names]
+        for names, furniture, inside, size, links in zip(self.names, self.furniture, self.article, sizes, linked, strict=True):
+            seen = [f"name {w}" for w in names if w != "header" or not inside]
             if size:
                 seen.append(f"links {min(4 * links // size, 4)}")
             if size >= LONG:  # short paragraphs say nothing: an article may hold hundreds
                 seen.append(f"length {min(size.bit_length() // 2, 5)}")
-            if names & FURNITURE_WORDS:
+            if furniture:
                 seen.append("named as furniture")
             out.append(seen)
         return out
@@ -138,9 +148,9 @@ class Page(HTMLParser):
         On a page that marks none, only furniture is known (0) and the rest is None.
         """
         state = []
-        for tag, parent, names in zip(self.tags, self.parents, self.names, strict=True):
+        for tag, parent, named in zip(self.tags, self.parents, self.furniture, strict=True):
             above = state[parent] if parent >= 0 else 0
-            furniture = tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS)
+            furniture = tag in FURNITURE_TAGS or named
             state.append(2 if above == 2 or furniture else 1 if above == 1 or tag in CONTENT_TAGS else 0)
         marked = 1 in state
         return [int(s == 1) if marked or s == 2 else None for s in state]

@@ -14,6 +14,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from torquelens.llm.rows import row_key
+
 PERMISSION = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
 NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 #: Texts and notices of common licences by SPDX name.
@@ -93,7 +95,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
 
     A null or empty text has no licence.  Of several names with one digest the first counts for the whole text.
     """
-    row = F.xxhash64(*docs.columns)
+    row = row_key(docs)
     lines = docs.select(row.alias("row"), canonical_lines(F.col(text)).alias("lines"))
     whole = F.struct(F.lit(True).alias("whole"), F.sha2(canonical_text(F.col("lines")), 256).alias("digest"))
     single = F.transform(F.array_distinct("lines"), lambda line: F.struct(F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest")))

@@ -83,7 +83,7 @@ def _tilts(sizes: DataFrame, sources: DataFrame, most: float, tolerance: float =
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
                 weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """One row per document: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies``, ``taken``.
+    """One row per document: ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``taken``, ``source``, ``copies``.
 
     ``taken`` = ``copies`` x ``size``, at most ``most`` times the size.  A null
     source is a source of its own; documents without words are taken once.
@@ -117,8 +117,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
         nearer = 2 * F.col("upto") - F.col("words") <= 2 * F.abs("missing")
         step = F.when((F.col("words") > 0) & nearer, F.signum("missing")).otherwise(0).cast("long")
         whole = fitted.withColumn("copies", F.col("copies") + step).drop("missing", "words", "upto").checkpoint()
-    return whole.select(F.col("doc_id").alias(doc_id), F.col("source").alias(source), "size", "source_size", "target", "copies",
-                        (F.col("copies") * F.col("size")).alias("taken"))
+    return whole.select(F.col("doc_id").alias(doc_id), "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"), F.col("source").alias(source), "copies")
 
 
 def _running(rated: DataFrame, value: str) -> DataFrame:

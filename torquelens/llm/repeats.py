@@ -101,10 +101,10 @@ def find_repeats(docs: DataFrame, length: int = 20, prefix: int = PREFIX, tree_r
     def grow(last: bool) -> object:
         """Put suffixes into their trees in order of place; rows that still have to meet those of other trees keep their words."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            at, nodes = None, set()
+            at, before, nodes = None, None, set()
             for batch in batches:
                 owner, places, on = [], [], []
-                prefixes, trees, firsts = (batch.column(i).to_pylist() for i in (2, 3, 4))
+                ids, ties, prefixes, trees, firsts = (batch.column(i).to_pylist() for i in range(5))
                 for row, words in enumerate(batch.column(5)):
                     if not words.is_valid:  # found before
                         owner.append(row)
@@ -112,7 +112,9 @@ def find_repeats(docs: DataFrame, length: int = 20, prefix: int = PREFIX, tree_r
                         on.append(False)
                         continue
                     if at != (here := (prefixes[row], 0 if last else trees[row])):
-                        at, nodes = here, set()
+                        at, before, nodes = here, None, set()
+                    if before == (before := (ids[row], ties[row], firsts[row])):
+                        continue  # of an equal row
                     text = words.as_py().encode()
                     ends = np.cumsum([len(w) + 1 for w in text.split(b" ")]).tolist()
                     begin, open_at, new = 0, None, False

@@ -92,7 +92,7 @@ def scan_versions(versions: DataFrame, ledger: str, content: str = "content", ru
     """``versions`` with ``blob`` (the SHA-256 of their content) and ``findings``, and without content unless it is kept.
 
     Every row is a version of a file and may have any columns beside
-    ``content``; null content is empty.  New contents are added to the folder
+    ``content``, of which ``blob`` and ``findings`` give way to the new ones; null content is empty.  New contents are added to the folder
     ``ledger``, which one scan at a time may write.
     """
     version = rules_version(rules)
