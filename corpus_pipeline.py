@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquelens.llm import decontaminate, mixing, queries, secrets, simhash, toxicity
+from torquelens.llm import decontaminate, mixing, queries, rows, secrets, simhash, toxicity
 from torquelens.session import new_work_path
 from torquelens.sources.tables import read_table
 
 
+#: Session setting with the folder of a secrets ledger that outlasts a run; without it each run starts a new one.
+LEDGER_SETTING = "spark.torquelens.secretLedger"
+
+
 def row_key(docs: DataFrame) -> Column:
     """Tells rows apart even where ids are null or repeated; sorts by id, null last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("hash"))
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), rows.row_key(docs).alias("hash"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials in their texts replaced by a mark."""
-    found = secrets.scan_versions(docs, new_work_path(spark, "secret-ledger"), content="text", keep_content=True)
+    """All documents, with credentials in their texts replaced by a mark.
+
+    With a lasting ledger, texts that an earlier run scanned are not scanned again.
+    """
+    ledger = spark.conf.get(LEDGER_SETTING, None) or new_work_path(spark, "secret-ledger")
+    found = secrets.scan_versions(docs, ledger, content="text", keep_content=True)
     hit = F.size("findings") > 0
     clean = found.withColumn("text", F.when(hit, secrets.redact(F.col("text"), F.col("findings"))).otherwise(F.col("text")))
     return clean.withColumn("n_chars", F.when(hit, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
