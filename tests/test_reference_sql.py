@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
-from torquelens.operators import hotspots, marts, quality, reliability, staging, summary, trends
+from torquelens.operators import hotspots, marts, quality, reliability, service, staging, summary, trends
 from torquelens.plans import jobs, loading, refresh
 
 CASES = [
@@ -53,6 +53,8 @@ CASES = [
     ("pipeline_health", jobs.pipeline_health, quality.PIPELINE_HEALTH_SQL, False),
     ("deduplicate_repairs", refresh.deduplicate_repairs, staging.REPAIR_COPIES_SQL, False),
     ("new_records", loading.landing_new_records, quality.NEW_RECORDS_SQL, False),
+    ("repeat_repairs", jobs.repeat_repairs, service.REPEAT_REPAIRS_SQL, False),
+    ("late_repair_estimate", jobs.late_repair_estimate, service.LATE_REPAIR_ESTIMATE_SQL, False),
 ]
 
 

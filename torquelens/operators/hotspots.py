@@ -10,9 +10,13 @@ function of region, every non-null region appears once per partition, so
 
 from __future__ import annotations
 
+from math import exp, lgamma, log
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from torquelens.operators.service import first_loads
 from torquelens.functions.expressions import exact_mean
 from torquelens.functions.reference_sql import half_up, mean_cost_half_up, spark_round
 from torquelens.operators.staging import with_silver
@@ -197,3 +201,42 @@ def hotspot_matrix(hotspots: DataFrame, k: int = 20) -> DataFrame:
     cells = cells.sparkSession.createDataFrame(cells.collect(), cells.schema)
     return (cells.groupBy("component").pivot("region").agg(F.max("regional_vs_baseline_ratio"))
             .fillna(0.0).orderBy("component"))
+
+
+def poisson_tail(least: int, mean: float) -> float:
+    """Probability that a Poisson variable reaches ``least``; sums outwards from there until terms no longer count."""
+    if least <= 0:
+        return 1.0
+    if mean <= 0:
+        return 0.0
+    above = least > mean
+    i = least if above else least - 1
+    term = total = exp(i * log(mean) - mean - lgamma(i + 1))
+    while term > total * 1e-17 and (above or i > 0):
+        term, i = (term * mean / (i + 1), i + 1) if above else (term * i / mean, i - 1)
+        total += term
+    return min(total, 1.0) if above else max(1.0 - total, 0.0)
+
+
+def significant_hotspots(silver: DataFrame, false_alarms: float = 0.05) -> DataFrame:
+    """Per quarter, component and region: failures against those expected by chance, and whether they are ``significant``.
+
+    Expected are the component's failures in the quarter by the region's share of all.
+    ``q_value`` corrects for the number of combinations looked at, so that about
+    ``false_alarms`` of the significant ones are chance.  Windows run over one row per
+    combination.
+    """
+    quarter = F.trunc("repair_date", "quarter").alias("repair_quarter")
+    counts = (first_loads(silver).where(F.col("region").isNotNull()).groupBy(quarter, "component", "region")
+              .agg(F.count(F.lit(1)).alias("failures")).checkpoint())
+    total = lambda *by: counts.groupBy("repair_quarter", *by).agg(F.sum("failures").alias("_".join(("all", *by))))
+    tail = F.pandas_udf(lambda n, mean: pd.Series(map(poisson_tail, n, mean), dtype=float), "double")
+    judged = (total("component").join(total("region"), "repair_quarter").join(total(), "repair_quarter")
+              .join(counts, ["repair_quarter", "component", "region"], "left").fillna(0, ["failures"])
+              .withColumn("expected_failures", F.col("all_component") * F.col("all_region") / F.col("all"))
+              .withColumn("p_value", tail("failures", "expected_failures")).checkpoint())
+    by_p = Window.partitionBy().orderBy("p_value")
+    ranked = judged.withColumn("level", F.col("p_value") * F.count(F.lit(1)).over(Window.partitionBy()) / F.count(F.lit(1)).over(by_p.rangeBetween(Window.unboundedPreceding, 0)))
+    return (ranked.withColumn("q_value", F.min("level").over(by_p.rangeBetween(0, Window.unboundedFollowing)))
+            .select("repair_quarter", "component", "region", "failures", "expected_failures", "p_value", "q_value",
+                    (F.col("q_value") <= false_alarms).alias("significant")))

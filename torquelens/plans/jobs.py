@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquelens.operators import forecast, hotspots, marts, quality, reliability, summary, text, trends
+from torquelens.operators import breaks, forecast, hotspots, marts, quality, reliability, risk, sequences, service, summary, text, trends
 from torquelens.operators.staging import silver_repairs as _silver
-from torquelens.sources.tables import read_bronze, read_run_log, read_taxonomy
+from torquelens.session import new_work_path
+from torquelens.sources.tables import read_bronze, read_run_log, read_taxonomy, table_path
+from torquelens.streaming import alarms
 
 
 def silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,3 +282,44 @@ def rolling_failure_rates_filled(spark: SparkSession, base_dir: str) -> DataFram
 def component_forecast_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """90-day forecasts from the pure Spark SQL linear model (line plus weekday offsets)."""
     return forecast.component_forecast(daily_failures(spark, base_dir), model="linear")
+
+
+# --- what to expect of a vehicle ----------------------------------------------
+
+def first_failure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How vehicle model, region and model year raise or lower the risk of each component's first failure."""
+    return risk.first_failure_risk(silver(spark, base_dir))
+
+
+def repair_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which components tend to fail after which on the same vehicle."""
+    return sequences.repair_sequences(silver(spark, base_dir))
+
+
+def repeat_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often vehicles come back to a service location's repairs within 30 days."""
+    return service.repeat_repairs(silver(spark, base_dir))
+
+
+# --- what recent figures mean --------------------------------------------------
+
+def trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady failure rate of each component."""
+    return breaks.trend_breaks(silver(spark, base_dir))
+
+
+def significant_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions where a component fails more often in a quarter than chance explains."""
+    return hotspots.significant_hotspots(silver(spark, base_dir))
+
+
+def late_repair_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many repairs of each month are still to be loaded."""
+    return service.late_repair_estimate(silver(spark, base_dir))
+
+
+def failure_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms for accelerating failures, from following the bronze table as a stream up to its end."""
+    folder = new_work_path(spark, "alarms")
+    alarms.start_alarm_stream(spark, table_path(base_dir, "repair_bronze"), folder).awaitTermination()
+    return alarms.read_alarms(spark, folder)
