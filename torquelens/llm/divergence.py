@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: Bytes of terms, A-Z as a-z; all others separate terms.
 TERM_BYTES = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 #: Terms counted in one task before their sums are handed on.
-HELD = 400_000
+HELD = 800_000
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +74,14 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
     by_source = named.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("copies"))
     copies = by_source.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "copies")).alias("copies"))
     once = named.select("lang", "digest", "text").dropDuplicates(["lang", "digest"]).join(copies, ["lang", "digest"])
-    counted = (once.select("lang", "text", "copies").mapInArrow(count_terms, "lang string, source string, term string, documents long, times long")
-               .groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("times")).checkpoint())
-
-    common = (counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("lang_times"))
-              .where(F.col("documents") >= least_documents).drop("documents").checkpoint())
+    # Dealt out by term alone, so that one shuffle serves the sums of each source and of the whole language.
+    whole = Window.partitionBy("lang", "term")
+    kept = (once.select("lang", "text", "copies").mapInArrow(count_terms, "lang string, source string, term string, documents long, times long")
+            .repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("times").alias("times"))
+            .withColumns({"documents": F.sum("documents").over(whole), "lang_times": F.sum("times").over(whole)})
+            .where(F.col("documents") >= least_documents).drop("documents").checkpoint())
+    common = kept.select("lang", "term", "lang_times").distinct()
     langs = common.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_times").alias("lang_total"))
-    kept = counted.join(common, ["lang", "term"]).select("lang", "source", "term", "times", "lang_times").checkpoint()
     sources = (named.select("lang", "source").distinct().join(kept.groupBy("lang", "source").agg(F.sum("times").alias("total")), ["lang", "source"], "left")
                .join(langs, "lang", "left").fillna(0, ["total", "terms", "lang_total"])
                .withColumn("absent", F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(0)).checkpoint())
