@@ -64,23 +64,25 @@ def find_repeats(docs: DataFrame, length: int = 20, prefix: int = PREFIX, tree_r
     number = LongType()
     key_types = f"id {docs.schema['id'].dataType.simpleString()}, tie int"
 
-    run_schema = arrow([("prefix", number), ("first", number), ("suffixes", number), ("times", number)])
+    run_schema = arrow([("prefix", number), ("run", number), ("times", number)])
 
     def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, ROWS) for i in range(0, whole.num_rows, ROWS)):
-                runs = [anchored_runs(t.encode().split(), length, prefix) for t in batch.column(2).to_pylist()]
+                found = [anchored_runs(t.encode().split(), length, prefix) for t in batch.column(2).to_pylist()]
+                # A run's first suffix and their number as one value, as these rows are most of what is shuffled.
+                runs = [(prefixes, first << 32 | suffixes, times) for prefixes, first, suffixes, times in found]
                 owner = np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs])
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).take(owner) for i in (0, 1)), *(pa.array(np.concatenate(c)) for c in zip(*runs, strict=True))], schema=run_schema)
 
     # Found twice, once to count prefixes, as keeping them would take more disk than the texts take time.
-    runs = docs.mapInArrow(to_runs, key_types + ", prefix long, first long, suffixes long, times long")
+    runs = docs.mapInArrow(to_runs, key_types + ", prefix long, run long, times long")
     several = runs.groupBy("prefix").agg(F.sum("times").alias("n")).where("n > 1")
     trees = F.ceil(F.col("n") / tree_rows)
     # The tree among those of a large prefix; 0 for the only one.
     tree = F.when(trees > 1, F.pmod(F.xxhash64("id", "tie"), trees) + 1).otherwise(0)
     wanted = (runs.join(several, "prefix").groupBy("id", "tie")
-              .agg(F.collect_list(F.struct("prefix", tree.cast("long").alias("tree"), "first", "suffixes")).alias("runs")))
+              .agg(F.collect_list(F.struct("prefix", tree.cast("long").alias("tree"), "run")).alias("runs")))
 
     row_schema = arrow([("prefix", number), ("tree", number), ("first", number), ("words", StringType()), ("place", number)])
     row_types = key_types + ", prefix long, tree long, first long, words string, place long"
@@ -92,7 +94,8 @@ def find_repeats(docs: DataFrame, length: int = 20, prefix: int = PREFIX, tree_r
                 owner = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())
                 fields = runs.flatten()
                 texts = [t.encode().split() for t in batch.column(2).to_pylist()]
-                first, suffixes = (fields.field(n).to_numpy() for n in ("first", "suffixes"))
+                packed = fields.field("run").to_numpy()
+                first, suffixes = packed >> 32, packed & 0xFFFFFFFF
                 words = [b" ".join(texts[o][a:a + n + length - 1]) for o, a, n in zip(owner.tolist(), first.tolist(), suffixes.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).take(owner) for i in (0, 1)), fields.field("prefix"), fields.field("tree"), pa.array(first),
