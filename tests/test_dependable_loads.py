@@ -127,3 +127,42 @@ def test_forecast_run_agrees_with_its_tables(spark, scratch_dir):
     assert {r["component"]: r["forecast_days"] for r in run if r["forecast_days"]} == dict.fromkeys(sums, 90)
     assert all(r["forecast_failures"] == pytest.approx(sums[r["component"]]) for r in run if r["forecast_days"])
     assert all((r["forecast_days"] == 90) == (r["observed_days"] >= 30) for r in run)
+
+
+def test_wide_files_load_and_runs_end_after_they_start(spark, scratch_dir):
+    """A made-up file with forty other columns before those needed."""
+    import csv
+    import datetime as dt
+    import os
+
+    from torquelens.plans.loading import RepairStore, load_landing_folder
+    from torquelens.schemas import LANDING_FIELDS
+    from torquelens.sources.landing_csv import read_landing_csv
+    os.makedirs(f"{scratch_dir}/wide")
+    values = {"vin": "A" * 17, "repair_date": "2025-01-02", "component": "Brakes", "source_system": "test", "record_hash": "h1"}
+    with open(f"{scratch_dir}/wide/a.csv", "w", newline="") as out:
+        rows = csv.writer(out)
+        rows.writerow([*(f"other{i}" for i in range(40)), *LANDING_FIELDS])
+        rows.writerow([*("x" * 40), *(values.get(f, "") for f in LANDING_FIELDS)])
+    landing = read_landing_csv(spark, f"{scratch_dir}/wide")
+    assert landing.count() == 1 and landing.first()["record_hash"] == "h1"
+    store = RepairStore.open(spark, f"{scratch_dir}/store")
+    assert load_landing_folder(spark, f"{scratch_dir}/wide", store).first()["records_processed"] == 1
+    run = store.runs(spark).first()
+    assert run["completed_at"] - run["started_at"] > dt.timedelta(0)
+
+
+def test_runs_count_on_their_utc_day(spark):
+    import datetime as dt
+
+    from torquelens.operators.quality import pipeline_health
+    from torquelens.schemas import RUN_LOG_SCHEMA
+    at = dt.datetime(2024, 1, 2, 1, tzinfo=dt.timezone.utc)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = {"run_id": 1, "pipeline_name": "p", "status": "SUCCESS", "started_at": at, "completed_at": at, "records_processed": 1, "records_failed": 0}
+        runs = spark.createDataFrame([tuple(row.get(n) for n in RUN_LOG_SCHEMA.names)], RUN_LOG_SCHEMA)
+        assert pipeline_health(runs).first()["run_day"] == dt.date(2024, 1, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
