@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquelens.operators import breaks, forecast, hotspots, marts, quality, reliability, risk, sequences, service, summary, text, trends
+from torquelens.operators import breaks, fleet_forecast as fleet, forecast, hotspots, linking, marts, quality, reliability, risk, sequences, service, summary, text, trends
 from torquelens.operators.staging import silver_repairs as _silver
 from torquelens.session import new_work_path
 from torquelens.sources.tables import read_bronze, read_run_log, read_taxonomy, table_path
@@ -243,6 +243,11 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_backtest(daily_failures(spark, base_dir))
 
 
+def fleet_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """90-day forecasts for the fleet, components, regions and their pairs that add up on every day."""
+    return fleet.fleet_forecast(silver(spark, base_dir))
+
+
 def forecast_with_history(spark: SparkSession, base_dir: str, component: str | None = None) -> DataFrame:
     """History and forecast of one component; by default the first in code-point order."""
     daily = daily_failures(spark, base_dir)
@@ -301,6 +306,11 @@ def repeat_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return service.repeat_repairs(silver(spark, base_dir))
 
 
+def link_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that describe the same repair although typing errors or a day's difference set them apart."""
+    return linking.link_repairs(silver(spark, base_dir))
+
+
 # --- what recent figures mean --------------------------------------------------
 
 def trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
