@@ -135,6 +135,6 @@ def alignment(a: list[tuple], b: list[tuple]) -> tuple[str, list[tuple]]:
     links = [(x, y) for end_a, begin_a, x in spans[0] for end_b, begin_b, y in spans[1] if begin_a < end_b and begin_b < end_a]
     groups, last = [], 0
     for end in sorted({s[0] for s in spans[0]} & {s[0] for s in spans[1]}):
-        groups.append(";".join(",".join(str(i) for e, _, i in side if last < e <= end) for side in spans))
+        groups.append("|".join(",".join(str(i) for e, _, i in side if last < e <= end) for side in spans))
         last = end
-    return "|".join(groups), links
+    return ";".join(groups), links

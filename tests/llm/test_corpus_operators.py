@@ -52,6 +52,13 @@ def test_fragments_join_in_any_order():
             assert sorted((n >> 32, n & 0xFFFFFFFF) for n in whole.links.tolist()) == sorted(links)
 
 
+def test_groups_are_written_side_by_side():
+    """The ids of both sides are set apart by a bar, groups by a semicolon, also where fragments meet."""
+    closed = alignment.close(tokens([[(1, 1), (2, 2), (3, 4)], [(4, 3), (5, 1), (6, 3)]]))
+    assert closed.groups == "1,2|4;3|5,6"
+    assert (closed + closed).groups == "1,2|4;3|5,6;1,2|4;3|5,6"
+
+
 def test_alignment_matches_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(alignment, "PIECE", 3_000)
     rows = [*texts(), "a▁b", "  two  spaces ", "<|endoftext|> </s>", "x" + " " * 3_000 + "y", "it's\n\n 'll\t9,5"]
@@ -77,7 +84,7 @@ def test_alignment_matches_whole_texts(spark, monkeypatch):
     for r in got:
         n_a, n_b, groups, links = want[r["doc_id"]]
         assert (r["n_a"], r["n_b"], r["n_links"], r["groups_sha256"]) == (n_a, n_b, len(links), plain.digest(groups) if n_a else "")
-        assert r["n_groups"] == (groups.count("|") + 1 if n_a else 0)
+        assert r["n_groups"] == (groups.count(";") + 1 if n_a else 0)
         assert (r["n_best"], r["count_sum"]) == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
     assert alignment.weigh_links(alignment.align_documents(docs.limit(0), *FILES)).count() == 0
 
