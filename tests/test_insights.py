@@ -78,6 +78,17 @@ def test_sequences_match_a_count_of_all(spark, sf_small):
     assert {s: v for s, v in got.items() if len(s) <= 4} == want
 
 
+def test_a_vehicle_repaired_every_day_adds_one_row_per_sequence(spark, monkeypatch):
+    """Days are kept together, so intermediate rows don't multiply with the days of a busy vehicle."""
+    rows = [{"vin": v, "component": c, "repair_date": DAY + dt.timedelta(days=3 * d + (c == "B"))} for v in "vw" for d in range(40) for c in "AB"]
+    rows += [{"vin": f"x{i}", "component": "C", "repair_date": DAY} for i in range(6)]
+    kept, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df, *a: kept.append(done := checkpoint(df, *a)) or done)
+    got = {tuple(r["sequence"]): r["vehicles"] for r in sequences.repair_sequences(silver_repairs(repairs(spark, rows)), days=1, share=0.25).collect()}
+    assert got == {("A", "B"): 2}
+    assert max(df.count() for df in kept) <= 10
+
+
 def test_periods_are_the_best_of_all_divisions():
     pick = np.random.default_rng(1)
     for _ in range(60):
