@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,14 @@ def test_export_round_trip_keeps_every_value(spark, odd_dir, scratch_dir):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
+def test_export_writes_files_of_bounded_size(spark, sf_small, scratch_dir):
+    """One task reads a whole file, so files don't grow with the table."""
+    bronze = read_bronze(spark, sf_small).limit(250).coalesce(1)
+    export_repairs_csv(bronze, f"{scratch_dir}/bounded", file_rows=100)
+    assert len([n for n in os.listdir(f"{scratch_dir}/bounded") if n.endswith(".csv")]) == 3
+    assert read_csv_folder(spark, f"{scratch_dir}/bounded").count() == 250
+
+
 def test_dry_run_writes_nothing_and_write_reads_back(spark, sf_small):
     dry = refresh.gold_component_mttf(spark, sf_small, dry_run=True)
     written = refresh.gold_component_mttf(spark, sf_small)
