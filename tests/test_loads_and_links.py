@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from torquelens.operators.fleet_forecast import fleet_forecast
 from torquelens.operators.linking import link_repairs
-from torquelens.operators.staging import silver_repairs
+from torquelens.operators.staging import repair_copies, silver_repairs
 from torquelens.plans import drift, periods
 from torquelens.plans.loading import RepairStore
 from torquelens.plans.refresh import GOLD_BUILDERS
@@ -156,6 +157,15 @@ def test_linked_repairs_equal_a_comparison_of_all_pairs(spark, sf_small):
     assert link_repairs(silver_repairs(repairs(spark, [])).where("false")).isEmpty()
 
 
+def test_repairs_are_shuffled_once_to_find_copies(spark):
+    """Of three copies the first loaded is kept, and carries the cost of the others."""
+    marked = repair_copies(silver_repairs(repairs(spark, [{"repair_cost_usd": Decimal(c)} for c in (5, 7, 9)] + [{"mileage": 1}])))
+    got = {r["record_id"]: (r["kept"], r["copies"], r["surplus_cost_usd"]) for r in marked.collect()}
+    assert got[0] == (True, 3, 16) and got[3] == (True, 1, 0)
+    assert [got[i][:2] for i in (1, 2)] == [(False, 3)] * 2
+    assert marked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_fleet_forecasts_add_up_and_keep_trend_and_week(spark):
     """A made-up fleet that grows, rests on Sundays and has a rare pair, a missing region and one that went quiet."""
     pick, rows = np.random.default_rng(3), []

@@ -12,7 +12,7 @@ back the published ``silver.stg_repair_records`` view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Silver columns, in order, as Spark SQL expressions over bronze.
@@ -92,17 +92,19 @@ def with_silver(sql_body: str) -> str:
     return f"WITH silver AS ({SILVER_REPAIRS_SQL})\n{sql_body}"
 
 
-def repair_copies(silver: DataFrame) -> DataFrame:
-    """One row per repair: its first loaded row, how often it was loaded and the cost of the other rows.
+def repair_copies(repairs: DataFrame) -> DataFrame:
+    """``repairs`` with ``kept`` (the first loaded row of its repair), ``copies`` (how often the repair was loaded) and
+    ``surplus_cost_usd`` (the cost of the repair's other rows than the kept one, if this is the kept one).
 
     Rows are the same repair when vehicle, day, component, description and mileage are equal.
     """
-    first = F.min(F.struct("ingested_at", "record_id", "repair_cost_usd"))
+    repair = Window.partitionBy("vin", "repair_date", "component", "repair_description", "mileage")
+    loaded = repair.orderBy("ingested_at", "record_id", "repair_cost_usd")
+    everywhere = loaded.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     none = F.lit(0).cast("decimal(20,2)")
-    grouped = (silver.groupBy("vin", "repair_date", "component", "repair_description", "mileage")
-               .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"), F.sum("repair_cost_usd").alias("cost")))
-    surplus = F.coalesce("cost", none) - F.coalesce("first.repair_cost_usd", none)
-    return grouped.select("first.record_id", "copies", surplus.cast("decimal(20,2)").alias("surplus_cost_usd"))
+    surplus = F.coalesce(F.sum("repair_cost_usd").over(everywhere), none) - F.coalesce("repair_cost_usd", none)
+    return repairs.withColumns({"kept": F.row_number().over(loaded) == 1, "copies": F.count(F.lit(1)).over(everywhere),
+                               "surplus_cost_usd": surplus.cast("decimal(20,2)")})
 
 
 REPAIR_COPIES_SQL = """

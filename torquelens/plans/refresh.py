@@ -17,7 +17,7 @@ from torquelens.operators.quality import bronze_quality_tests
 from torquelens.operators.staging import silver_repairs, silver_view_sql
 from torquelens.plans.loading import RepairStore, load_landing
 from torquelens.session import new_work_path, shared_dir
-from torquelens.sources.tables import read_bronze, read_landing, read_taxonomy, table_path
+from torquelens.sources.tables import read_bronze, read_landing, read_parquet, read_taxonomy, table_path
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -119,12 +119,14 @@ def forecast_run(spark: SparkSession, base_dir: str, dry_run: bool = False, gold
 def deduplicate_repairs(spark: SparkSession, base_dir: str, silver_root: str | None = None) -> DataFrame:
     """Keep the first load of every repair, put the others into quarantine and report their double-counted cost."""
     root = silver_root or new_work_path(spark, "silver")
-    silver = silver_repairs(read_bronze(spark, base_dir))
-    repairs = staging.repair_copies(silver).checkpoint()
-    kept = repairs.select("record_id")
-    silver.join(kept, "record_id", "left_semi").write.mode("overwrite").parquet(f"{root}/stg_repair_records_dedup")
-    silver.join(kept, "record_id", "left_anti").write.mode("overwrite").parquet(f"{root}/stg_repair_records_quarantine")
-    return repairs
+    # Whole rows are shuffled once, before columns are derived; both tables and the report are read from the marked rows.
+    marked_path = new_work_path(spark, "marked-repairs")
+    marked = staging.repair_copies(read_bronze(spark, base_dir).where(staging.SILVER_FILTER))
+    marked.write.parquet(marked_path)
+    marked = read_parquet(spark, marked_path, marked.schema)
+    silver_repairs(marked.where("kept")).write.mode("overwrite").parquet(f"{root}/stg_repair_records_dedup")
+    silver_repairs(marked.where("NOT kept")).write.mode("overwrite").parquet(f"{root}/stg_repair_records_quarantine")
+    return marked.where("kept").select("record_id", "copies", "surplus_cost_usd")
 
 
 def gold_component_failure_rates(spark: SparkSession, base_dir: str, dry_run: bool = False) -> DataFrame:
