@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from torquelens.operators import linking
 from torquelens.operators.fleet_forecast import fleet_forecast
 from torquelens.operators.linking import link_repairs
 from torquelens.operators.staging import repair_copies, silver_repairs
@@ -157,6 +158,14 @@ def test_linked_repairs_equal_a_comparison_of_all_pairs(spark, sf_small):
     assert link_repairs(silver_repairs(repairs(spark, [])).where("false")).isEmpty()
 
 
+def test_only_repairs_with_others_around_are_compared(spark):
+    later = lambda days: DAY + dt.timedelta(days=days)
+    rows = repairs(spark, [{}, {"repair_date": later(2)}, {"repair_date": later(9), "vin": "long"}, {"repair_date": later(10), "vin": "lung"}, {"component": "HVAC"}])
+    similar = linking.similar_vins(rows)
+    assert sorted(map(tuple, similar.collect())) == [("long", "lung"), ("lung", "long")]
+    assert sorted(r["record_id"] for r in linking.with_neighbours(rows, similar).collect()) == [2, 3]
+
+
 def test_repairs_are_shuffled_once_to_find_copies(spark):
     """Of three copies the first loaded is kept, and carries the cost of the others."""
     marked = repair_copies(silver_repairs(repairs(spark, [{"repair_cost_usd": Decimal(c)} for c in (5, 7, 9)] + [{"mileage": 1}])))

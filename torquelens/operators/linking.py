@@ -9,7 +9,7 @@ repairs that agree in all of these have their descriptions compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from torquelens.functions.groups import linked_groups
@@ -27,12 +27,25 @@ def one_left_out(text: Column) -> Column:
 
 
 def similar_vins(repairs: DataFrame) -> DataFrame:
-    """``vin`` and ``other`` for all vehicle ids at most one edit apart, each with itself too."""
-    near = repairs.select("vin").distinct().select("vin", F.explode(one_left_out(F.col("vin"))).alias("near"))
-    pairs = near.join(near.withColumnRenamed("vin", "other"), "near").where(F.levenshtein("vin", "other") <= 1)
+    """``vin`` and ``other`` for all different vehicle ids at most one edit apart."""
+    near = repairs.select("vin").distinct().select("vin", F.explode(one_left_out(F.col("vin"))).alias("text")).select("vin", F.xxhash64("text").alias("near"))
+    # Few shortened ids belong to several vehicles; only those are paired.
+    shared = near.groupBy("near").agg(F.count(F.lit(1)).alias("vins")).where("vins > 1").select("near")
+    near = near.join(shared, "near", "left_semi")
+    pairs = near.join(near.withColumnRenamed("vin", "other"), "near").where("vin != other").where(F.levenshtein("vin", "other") <= 1)
     return pairs.select("vin", "other").distinct()
 
 
+def with_neighbours(repairs: DataFrame, similar: DataFrame) -> DataFrame:
+    """Repairs that have another one of the same component on a similar vehicle at most a day apart, and maybe a few more."""
+    node = lambda vin: F.xxhash64(vin)
+    vehicles = linked_groups(similar.select(node("vin").alias("a"), node("other").alias("b")))
+    grouped = repairs.withColumn("node", node("vin")).join(vehicles, "node", "left").withColumn("vehicle", F.coalesce("first", "node"))
+    days = Window.partitionBy("vehicle", "component").orderBy("repair_date")
+    apart = F.least(F.datediff("repair_date", F.lag("repair_date").over(days)), F.datediff(F.lead("repair_date").over(days), "repair_date"))
+    return grouped.withColumn("apart", apart).where("apart <= 1").select(*repairs.columns)
+
+
 def link_repairs(silver: DataFrame) -> DataFrame:
     """``record_id``, ``repair_id`` (the smallest record_id of its repair) and ``records`` (how many the repair has).
 
@@ -52,10 +65,12 @@ def link_repairs(silver: DataFrame) -> DataFrame:
 
     mileage = F.coalesce(F.col("mileage").cast("string"), F.lit("none"))
     place = lambda vin, day: F.xxhash64(vin, day, "component", "near")
-    near = repairs.withColumn("near", F.explode(F.when(F.col("mileage").isNull(), F.array(mileage)).otherwise(one_left_out(mileage))))
+    # Most repairs have no other one around them, so only the rest is spread over all it could match.
+    similar = similar_vins(repairs).checkpoint()
+    near = with_neighbours(repairs.drop("hash", "hash2", "copies"), similar).checkpoint().withColumn("near", F.explode(F.when(F.col("mileage").isNull(), F.array(mileage)).otherwise(one_left_out(mileage))))
     here = near.select(F.col("id").alias("b"), F.col("size").alias("size_b"), place("vin", "repair_date").alias("place"))
     days = F.explode(F.array("repair_date", F.date_add("repair_date", 1))).alias("day")
-    around = (near.join(similar_vins(repairs), "vin").select("id", "size", "component", "near", "other", days)
+    around = (near.withColumn("other", F.col("vin")).unionByName(near.join(similar, "vin")).select("id", "size", "component", "near", "other", days)
               .select(F.col("id").alias("a"), F.col("size").alias("size_a"), place("other", "day").alias("place")))
     alike = F.col("size_a").eqNullSafe(F.col("size_b")) | (F.abs(F.col("size_a") - F.col("size_b")) * 10 <= F.greatest("size_a", "size_b"))
     pairs = around.join(here, "place").where(F.col("a") != F.col("b")).where(alike).select("a", "b").distinct()
