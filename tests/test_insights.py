@@ -61,6 +61,17 @@ def test_relative_risks_are_the_best_ones_and_show_planted_effects(spark):
     assert risk.first_failure_risk(silver_repairs(repairs(spark, []))).count() == 0
 
 
+def test_vehicles_are_kept_once_for_all_components(spark, monkeypatch):
+    """What a step reads doesn't grow with vehicles times components."""
+    names = "ABCDEFGH"
+    rows = [{"vin": f"v{v}", "component": names[v % 8], "mileage": 1000 * v + 100 * k, "repair_date": DAY, "vehicle_model": "m"} for v in range(40) for k in (1, 2)]
+    kept, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df, *a: kept.append(done := checkpoint(df, *a)) or done)
+    got = risk.first_failure_risk(silver_repairs(repairs(spark, rows))).where("covariate = 'vehicle_model'").collect()
+    assert {(r["component"], r["level"], r["vehicles"], r["failures"]) for r in got} == {(c, "m", 40, 5) for c in names}
+    assert max(df.count() for df in kept) <= 40
+
+
 def test_sequences_match_a_count_of_all(spark, sf_small):
     silver = silver_repairs(read_bronze(spark, sf_small))
     by_vehicle = defaultdict(set)
