@@ -18,7 +18,7 @@ from torquelens.plans.loading import BrokenLandingFiles, RepairStore, load_landi
 from torquelens.schemas import LANDING_COLUMNS, LANDING_FIELDS, LANDING_SCHEMA
 from torquelens.sources.landing_csv import read_landing_csv
 
-from torquelens.streaming.landing_stream import start_landing_stream
+from torquelens.streaming.landing_stream import start_landing_stream, stream_results
 
 # A made-up repair.
 ROW = dict(zip(LANDING_FIELDS, ["V" * 17, "2025-01-05", "Brakes", "worn pad", "worn pad, front", "120", "35.50", "NA-West",
@@ -49,6 +49,15 @@ def test_fields_follow_the_header_in_batch_and_stream(spark, scratch_dir):
     assert [(r["component"], r["failure_mode"], r["record_hash"]) for r in stored] == [("Brakes", "worn pad", "abc")]
 
 
+def test_a_stream_reads_files_as_wide_as_their_headers(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    write_csv(f"{folder}/a{{1}}[2].csv", [*(f"note{i}" for i in range(120)), *LANDING_FIELDS])
+    store = RepairStore.open(spark, f"{scratch_dir}/store")
+    start_landing_stream(spark, folder, store, f"{scratch_dir}/progress").awaitTermination()
+    assert [(r["component"], r["record_hash"]) for r in store.bronze(spark).collect()] == [("Brakes", "abc")]
+    assert [r["landing_file"] for r in stream_results(spark, store).collect()] == ["a{1}[2].csv"]
+
+
 def test_a_file_without_a_column_is_an_error(spark, scratch_dir):
     write_csv(f"{scratch_dir}/in/a.csv", LANDING_FIELDS[1:])
     with pytest.raises(Exception, match="without a header of all landing fields: a.csv"):
