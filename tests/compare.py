@@ -13,7 +13,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-TABLES = ["repair_bronze", "repair_landing", "pipeline_runs", "label_taxonomy"]
+TABLES = ["repair_bronze", "repair_landing", "pipeline_runs", "label_taxonomy", "documents"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
