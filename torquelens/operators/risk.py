@@ -94,11 +94,13 @@ def first_failure_risk(silver: DataFrame, tolerance: float = 1e-7, rounds: int =
             # Of the vehicles at risk the model expects ``means`` failures; how they vary with mileage is left out of the slope.
             slope = pairs - np.outer(means, means) / max(seen[c, members[0]].sum(), 1) + np.eye(len(levels))
             step[c] = np.linalg.solve(slope, seen[c] - means - effects[c])
+        settled = not step.size or np.abs(step).max() < tolerance
         trail.append((effects.copy(), step))
-        effects = np.stack([_ahead([(x[c], f[c]) for x, f in trail[-6:]]) for c in range(len(components))]) if components else effects
+        # From steps this small, looking ahead can lead away from the optimum again.
+        effects = effects + step if settled else np.stack([_ahead([(x[c], f[c]) for x, f in trail[-6:]]) for c in range(len(components))])
         for own in members:
             effects[:, own] -= effects[:, own].mean(axis=1, keepdims=True) if len(own) else 0
-        if not step.size or np.abs(step).max() < tolerance:
+        if settled:
             break
     else:
         raise ArithmeticError(f"relative risks did not settle in {rounds} rounds")
