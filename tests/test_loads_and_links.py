@@ -102,6 +102,27 @@ def test_drift_is_the_distance_between_loads(spark, scratch_dir):
     assert drift.read_summaries(spark, scratch_dir).count() == 3 * 6, before  # nothing is summarised twice
 
 
+def test_days_of_several_loads_are_judged_alike_each_time(spark, scratch_dir):
+    """Made-up mileages of twelve days, each loaded in three runs."""
+    pick = random.Random(7)
+    rows = [{"mileage": int(pick.gauss(50_000 + 100 * day * day, 9_000)), "vehicle_year": 2020 + i % 3, "ingested_at": dt.datetime(2024, 3, day, run, tzinfo=dt.timezone.utc)}
+            for day in range(1, 13) for run in range(3) for i in range(900 + 300 * run)]
+    whole = repairs(spark, rows).checkpoint()
+    for run in range(3):
+        drift.summarise_loads(whole.where(F.hour("ingested_at") == run), f"{scratch_dir}/{run}")
+    first, second, third = (drift.read_summaries(spark, f"{scratch_dir}/{run}") for run in range(3))
+    stored = first.union(second).union(third)
+    judged = [{(r.load_day.day, r.field): r for r in drift.judge_loads(stored).collect()} for _ in range(4)]
+    assert all(j == judged[0] for j in judged)
+    loads = {day: np.sort([r["mileage"] for r in rows if r["ingested_at"].day == day]) for day in range(1, 13)}
+    for day in range(2, 13):
+        one, two = loads[day - 1], loads[day]
+        at = np.concatenate([one, two])
+        exact = np.abs(np.searchsorted(one, at, "right") / len(one) - np.searchsorted(two, at, "right") / len(two)).max()
+        assert abs(judged[0][day, "mileage"].distance - exact) < 0.02
+        assert judged[0][day, "vehicle_year"].distance < 0.01
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

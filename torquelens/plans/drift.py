@@ -1,8 +1,9 @@
 """Has a field's distribution moved since the last load?
 
 Each load leaves one quantile sketch per field.  Loads are compared through their
-sketches, so an earlier load is never read again, and a day with several load runs
-has its sketches merged.
+sketches, so an earlier load is never read again.  A day with several load runs is
+judged by all its sketches as they were stored: merging them involves chance, so
+earlier results would change.
 """
 
 from __future__ import annotations
@@ -46,15 +47,17 @@ def summarise_loads(bronze: DataFrame, folder: str) -> None:
 
 
 def largest_difference(one: Column, two: Column) -> Column:
-    """The largest difference between the shares of values up to x in two sketches; null if either is null."""
-    ranks = F.array(*(F.lit((i + 0.5) / GRID) for i in range(GRID)))
-    steps = lambda sketch, step: F.transform(F.kll_sketch_get_quantile_double(sketch, ranks), lambda x: F.struct(x.alias("x"), F.lit(step).alias("step")))
-    start = F.struct(F.lit(None).cast("double").alias("x"), F.lit(0).alias("apart"), F.lit(0).alias("most"))
+    """The largest difference between the shares of values up to x in two loads; null if either is null.
+
+    A load is an array of values ``x``, each with a ``weight``; its weights add up to ``GRID``.
+    """
+    steps = lambda load, sign: F.transform(load, lambda at: F.struct(at["x"].alias("x"), (at["weight"] * sign).alias("step")))
+    start = F.struct(F.lit(None).cast("double").alias("x"), F.lit(0.0).alias("apart"), F.lit(0.0).alias("most"))
     # Equal values count together: the difference is looked at when the next value comes.
     walked = F.aggregate(F.array_sort(F.concat(steps(one, 1), steps(two, -1))), start, lambda seen, at: F.struct(
         at["x"].alias("x"), (seen["apart"] + at["step"]).alias("apart"),
         F.when(at["x"] == seen["x"], seen["most"]).otherwise(F.greatest(seen["most"], F.abs(seen["apart"]))).alias("most")))
-    return walked["most"] / GRID
+    return F.round(walked["most"] / GRID, 12)  # weights of several runs are off by rounding
 
 
 def judge_loads(summaries: DataFrame) -> DataFrame:
@@ -62,12 +65,15 @@ def judge_loads(summaries: DataFrame) -> DataFrame:
 
     A load without a value, and one that follows it, has no distance and has not drifted.
     """
-    loads = (summaries.groupBy("load_day", "field")
-             .agg(F.sum("row_count").alias("row_count"), F.sum("value_count").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
-             .withColumn("sketch", F.when(F.col("n") > 0, F.col("sketch"))))
+    ranks = F.array(*(F.lit((i + 0.5) / GRID) for i in range(GRID)))
+    quantiles = F.kll_sketch_get_quantile_double(F.when(F.col("value_count") > 0, F.col("sketch")), ranks)
+    loads = (summaries.withColumn("run", F.transform(quantiles, lambda x: F.struct(x.alias("x"), F.col("value_count").alias("weight"))))
+             .groupBy("load_day", "field")
+             .agg(F.sum("row_count").alias("row_count"), F.sum("value_count").alias("n"), F.flatten(F.collect_list("run")).alias("points"))
+             .withColumn("points", F.when(F.col("n") > 0, F.transform("points", lambda at: F.struct(at["x"].alias("x"), (at["weight"] / F.col("n")).alias("weight"))))))
     before = Window.partitionBy("field").orderBy("load_day")
-    compared = (loads.withColumns({"m": F.lag("n").over(before), "earlier": F.lag("sketch").over(before)})
-                .withColumn("distance", largest_difference(F.col("sketch"), F.col("earlier"))))
+    compared = (loads.withColumns({"m": F.lag("n").over(before), "earlier": F.lag("points").over(before)})
+                .withColumn("distance", largest_difference(F.col("points"), F.col("earlier"))))
     n, m = F.col("n").cast("double"), F.col("m").cast("double")
     return compared.select("load_day", "field", "row_count", ((F.col("row_count") - F.col("n")) / F.col("row_count")).alias("null_share"), "distance",
                            F.coalesce(F.col("distance") > CRITICAL * F.sqrt(F.try_divide(n + m, n * m)), F.lit(False)).alias("drifted"))
